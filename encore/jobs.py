@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import analytics, star
-from encore.sources.tables import read_log_feed, read_song_feed, read_stored
+from encore.plans import analytics, audits, star, validation
+from encore.sources.tables import read_log_feed, read_song_feed, read_stored, read_table
 
 
 # --- star schema ---------------------------------------------------------------
@@ -102,3 +102,109 @@ def fan_out_plays(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks named in plays that no catalogue title matches."""
     return analytics.unmatched_tracks(read_log_feed(spark, folder), read_song_feed(spark, folder))
+
+
+# --- audits --------------------------------------------------------------------
+
+def artist_id_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Song records per artist id, ranked."""
+    return audits.artist_id_frequencies(read_song_feed(spark, folder))
+
+
+def duplicate_artist_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Artist ids on two or more song records."""
+    return audits.duplicate_artist_ids(read_song_feed(spark, folder))
+
+
+def duplicate_artist_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Song records of repeated artist ids, for review."""
+    return audits.duplicate_artist_rows(read_song_feed(spark, folder))
+
+
+def user_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose plays disagree on names, gender or location."""
+    return audits.user_attribute_conflicts(read_log_feed(spark, folder))
+
+
+def orphan_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts whose dimension rows are missing."""
+    return audits.orphan_facts(read_table(spark, folder, "stored_songplays"), read_table(spark, folder, "stored_users"),
+                               read_table(spark, folder, "stored_songs"), read_table(spark, folder, "stored_artists"),
+                               read_table(spark, folder, "stored_time"))
+
+
+def artist_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists of the feed classified against the stored artists."""
+    return audits.artist_changes(read_song_feed(spark, folder), read_table(spark, folder, "stored_artists"))
+
+
+def user_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Users of the log classified against the stored users."""
+    return audits.user_changes(read_log_feed(spark, folder), read_table(spark, folder, "stored_users"))
+
+
+def shared_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles held by several songs."""
+    return audits.shared_titles(read_song_feed(spark, folder))
+
+
+def song_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Song ids delivered more than once."""
+    return audits.song_id_conflicts(read_song_feed(spark, folder))
+
+
+def artist_record_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists whose first and last records disagree."""
+    return audits.artist_record_divergence(read_song_feed(spark, folder))
+
+
+def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Log events delivered more than once."""
+    return audits.duplicate_events(read_log_feed(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Log events stored in a file dated after the event."""
+    return audits.late_arrivals(read_log_feed(spark, folder))
+
+
+def preview_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five plays of the log."""
+    return audits.preview_plays(read_log_feed(spark, folder))
+
+
+def profile_columns(spark: SparkSession, folder: str, table: str = "log_feed") -> DataFrame:
+    """Row count, type and non-null count of each column of a table."""
+    return audits.profile_columns(read_table(spark, folder, table))
+
+
+# --- validation ------------------------------------------------------------------
+
+def validate_song_feed(spark: SparkSession, folder: str, mode: str = "bulk") -> DataFrame:
+    """Song records that would make a load fail, with the broken rule."""
+    return validation.validate_song_feed(read_song_feed(spark, folder), mode)
+
+
+def validate_log_feed(spark: SparkSession, folder: str, mode: str = "bulk") -> DataFrame:
+    """Plays that would make a load fail, with the broken rule."""
+    return validation.validate_log_feed(read_log_feed(spark, folder), mode)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in required columns of the rows a bulk log load would write."""
+    return validation.check_not_null(read_log_feed(spark, folder), read_song_feed(spark, folder))
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Song ids a strict append would reject."""
+    return validation.check_primary_key(read_song_feed(spark, folder), read_table(spark, folder, "stored_songs"))
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the declared ranges of songs and time."""
+    return validation.check_ranges(read_song_feed(spark, folder), read_log_feed(spark, folder))
+
+
+def check_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Play values that do not fit their column types."""
+    return validation.check_types(read_log_feed(spark, folder))
