@@ -8,10 +8,19 @@ and otherwise write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.plans import analytics, audits, star, validation
-from encore.sources.tables import read_log_feed, read_song_feed, read_stored, read_table
+from encore import schemas
+from encore.plans import analytics, audits, exports, loads, merges, star, validation
+from encore.session import scratch_path
+from encore.sources import jdbc, json_lines
+from encore.sources.warehouse import Warehouse
+from encore.sources.tables import read_log_feed, read_song_feed, read_stored, read_table, table_path
+
+log = logging.getLogger(__name__)
 
 
 # --- star schema ---------------------------------------------------------------
@@ -208,3 +217,171 @@ def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def check_types(spark: SparkSession, folder: str) -> DataFrame:
     """Play values that do not fit their column types."""
     return validation.check_types(read_log_feed(spark, folder))
+
+
+# --- insert-mode merges -----------------------------------------------------------------
+
+def insert_ignore_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored songs plus the first record of each new song id of the feed."""
+    return merges.insert_ignore_songs(read_table(spark, folder, "stored_songs"), read_song_feed(spark, folder))
+
+
+def insert_ignore_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored time rows plus those of new play timestamps."""
+    return merges.insert_ignore_time(read_table(spark, folder, "stored_time"), read_log_feed(spark, folder))
+
+
+def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored users overwritten by each user's latest play in the log."""
+    return merges.upsert_users(read_table(spark, folder, "stored_users"), read_log_feed(spark, folder))
+
+
+def upsert_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored artists overwritten by each artist's last record in the feed."""
+    return merges.upsert_artists(read_table(spark, folder, "stored_artists"), read_song_feed(spark, folder))
+
+
+def append_songplays(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored facts plus the log's facts under ids after the greatest stored id."""
+    return merges.append_songplays(read_table(spark, folder, "stored_songplays"), read_log_feed(spark, folder),
+                                   read_stored(spark, folder, "artists"), read_stored(spark, folder, "songs"))
+
+
+# --- loads ------------------------------------------------------------------------------
+
+def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
+    return Warehouse(spark, warehouse or scratch_path(spark, "warehouse"))
+
+
+def _adopt_stored(wh: Warehouse, folder: str, names) -> None:
+    wh.adopt({n: table_path(folder, f"stored_{n}") for n in names})
+
+
+def _reported(run) -> DataFrame:
+    """Run a load; a refused feed is reported in the returned rows instead of raised."""
+    try:
+        return run()
+    except loads.LoadRefused as refused:
+        return refused.report
+
+
+def etl_bulk(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Reset a warehouse and bulk-load both feeds; one row per table with status and rows."""
+    wh = _warehouse(spark, warehouse)
+    return _reported(lambda: loads.etl_bulk(spark, wh, read_song_feed(spark, folder), read_log_feed(spark, folder)))
+
+
+def etl_insert(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Insert-mode load of both feeds onto the stored tables; rows before and after per table."""
+    wh = _warehouse(spark, warehouse)
+    _adopt_stored(wh, folder, loads.TABLES_ORDER)
+    return _reported(lambda: loads.etl_insert(spark, wh, read_song_feed(spark, folder), read_log_feed(spark, folder)))
+
+
+def load_song_feed(spark: SparkSession, folder: str, mode: str = "bulk", warehouse: str | None = None) -> DataFrame:
+    """Load the song feed alone into songs and artists (bulk: empty tables; insert: stored ones)."""
+    wh = _warehouse(spark, warehouse)
+    if mode == "insert":
+        _adopt_stored(wh, folder, ("songs", "artists"))
+    return _reported(lambda: loads.song_feed_only(spark, wh, read_song_feed(spark, folder), mode))
+
+
+def load_log_feed(spark: SparkSession, folder: str, mode: str = "bulk", warehouse: str | None = None) -> DataFrame:
+    """Load the log feed alone into time, users and songplays, against the stored songs and artists."""
+    wh = _warehouse(spark, warehouse)
+    _adopt_stored(wh, folder, ("songs", "artists") if mode == "bulk" else loads.TABLES_ORDER)
+    return _reported(lambda: loads.log_feed_only(spark, wh, read_log_feed(spark, folder), mode))
+
+
+def etl_bulk_quarantine(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Bulk load that quarantines bad records instead of refusing a feed; returns the quarantine."""
+    wh = _warehouse(spark, warehouse)
+    return loads.etl_bulk_quarantine(spark, wh, read_song_feed(spark, folder), read_log_feed(spark, folder),
+                                     f"{wh.root}/_quarantine")
+
+
+# --- feed files ---------------------------------------------------------------------
+
+def _failed_scan_is_empty(spark: SparkSession, scan, schema) -> DataFrame:
+    """Run a strict scan; when it fails on a bad line the job returns no rows (and logs why)."""
+    try:
+        return scan()
+    except json_lines.MalformedFeed as failure:
+        log.warning("scan failed: %s", failure)
+        return spark.createDataFrame([], schema)
+
+
+def scan_song_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed song records of the raw song files; no rows when a line is malformed or mistyped."""
+    return _failed_scan_is_empty(
+        spark, lambda: json_lines.scan_song_json(read_table(spark, folder, "feed_lines")), schemas.SONG_FEED)
+
+
+def scan_log_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed log events of the raw log files; no rows when a line is malformed or mistyped."""
+    return _failed_scan_is_empty(
+        spark, lambda: json_lines.scan_log_json(read_table(spark, folder, "feed_lines")), schemas.LOG_FEED)
+
+
+def parse_lines_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Status of every non-blank feed line; writes good records and a quarantine of bad lines."""
+    out = output or scratch_path(spark, "parsed")
+    status, songs, logs = json_lines.parse_with_quarantine(read_table(spark, folder, "feed_lines"))
+    songs.write.mode("errorifexists").parquet(f"{out}/song_records")
+    logs.write.mode("errorifexists").parquet(f"{out}/log_records")
+    status.filter(status["status"] != json_lines.OK).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return status.select("feed", "file_path", "line_no", "status")
+
+
+# --- sinks and warehouse reads ---------------------------------------------------------
+
+def read_back_table(spark: SparkSession, folder: str, table: str = "stored_songplays") -> DataFrame:
+    """A stored table in full, unchanged."""
+    return read_table(spark, folder, table)
+
+
+def export_tsv_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the stored facts as tab-separated files and return the rows read back."""
+    return exports.tsv_roundtrip(spark, read_table(spark, folder, "stored_songplays"),
+                                 output or scratch_path(spark, "songplays-tsv"))
+
+
+def write_jdbc(spark: SparkSession, folder: str, url: str | None = None, table: str = "USERS_COPY") -> DataFrame:
+    """Append the stored users to a database table over JDBC and read the table back.
+
+    Without ``url`` the target is a new in-memory database embedded in this
+    process, so no server is needed.
+    """
+    target = url or f"jdbc:derby:memory:encore_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if target.startswith("jdbc:derby:") else {}
+    jdbc.append_jdbc(read_table(spark, folder, "stored_users"), target, table, props)
+    back = jdbc.read_jdbc(spark, target, table, props)
+    return back.select(*[back[c].alias(c.lower()) for c in back.columns])
+
+
+def write_songplays_by_day(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the bulk fact rows partitioned by date; one summary row per partition."""
+    return exports.write_by_day(build_songplays(spark, folder), output or scratch_path(spark, "songplays-by-day"))
+
+
+def etl_bulk_from_files(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Bulk load fed from the raw feed lines; no rows (and no writes) when a scan fails."""
+    lines = read_table(spark, folder, "feed_lines")
+    try:
+        song_feed = json_lines.scan_song_json(lines)
+        log_feed = json_lines.scan_log_json(lines)
+    except json_lines.MalformedFeed as failure:
+        log.warning("scan failed, nothing loaded: %s", failure)
+        return spark.createDataFrame([], "table_name string, status string, rows bigint")
+    wh = _warehouse(spark, warehouse)
+    return _reported(lambda: loads.etl_bulk(spark, wh, song_feed, log_feed))
+
+
+def resume_log_load(spark: SparkSession, folder: str, warehouse: str | None = None,
+                    files_per_batch: int = 32, stop_after: int | None = None) -> DataFrame:
+    """File-by-file insert load of the log onto the stored tables, resumable; returns songplays."""
+    wh = _warehouse(spark, warehouse)
+    if not wh.exists("songplays"):
+        _adopt_stored(wh, folder, loads.TABLES_ORDER)
+    return loads.resume_log_load(spark, wh, read_log_feed(spark, folder), wh.table("artists"), wh.table("songs"),
+                                 files_per_batch=files_per_batch, stop_after=stop_after)

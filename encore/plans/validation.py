@@ -28,18 +28,24 @@ def _outside_int32(c):
     return ~F.col(c).between(_INT32_MIN, _INT32_MAX)
 
 
-def song_id_repeats(song_feed: DataFrame) -> DataFrame:
-    """Records after the first (by input order) of each non-null song id.
+def mark_song_repeats(song_feed: DataFrame) -> DataFrame:
+    """The song feed with ``_repeated``: a record after the first (by input order) of its song id.
 
     The first position of each id comes from an aggregation; only copies of
     one record at one position share a window partition.
     """
-    s = song_feed.filter(F.col("song_id").isNotNull())
-    first = s.groupBy("song_id").agg(F.min(F.struct(*seq_cols())).alias("_first"))
+    first = (song_feed.filter(F.col("song_id").isNotNull()).groupBy("song_id")
+             .agg(F.min(F.struct(*seq_cols())).alias("_first")))
     copy_no = F.row_number().over(Window.partitionBy("song_id", *SEQ).orderBy(*SEQ))
-    marked = s.join(first, "song_id").withColumn("_copy", copy_no)
+    marked = song_feed.join(first, "song_id", "left").withColumn("_copy", copy_no)
     at_first = (F.col("_first.file_path") == F.col("file_path")) & (F.col("_first.line_no") == F.col("line_no"))
-    return marked.filter(~at_first | (F.col("_copy") > 1)).drop("_first", "_copy")
+    repeated = F.col("song_id").isNotNull() & (~at_first | (F.col("_copy") > 1))
+    return marked.withColumn("_repeated", repeated).select(*song_feed.columns, "_repeated")
+
+
+def song_id_repeats(song_feed: DataFrame) -> DataFrame:
+    """Records after the first (by input order) of each non-null song id."""
+    return mark_song_repeats(song_feed).filter(F.col("_repeated")).drop("_repeated")
 
 
 def validate_song_feed(song_feed: DataFrame, mode: str = "bulk") -> DataFrame:
