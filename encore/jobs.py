@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import schemas
-from encore.plans import analytics, audits, exports, loads, merges, star, validation
+from encore.plans import analytics, approx, audits, exports, loads, merges, star, validation
 from encore.session import scratch_path
 from encore.sources import jdbc, json_lines
 from encore.sources.warehouse import Warehouse
@@ -385,3 +385,30 @@ def resume_log_load(spark: SparkSession, folder: str, warehouse: str | None = No
         _adopt_stored(wh, folder, loads.TABLES_ORDER)
     return loads.resume_log_load(spark, wh, read_log_feed(spark, folder), wh.table("artists"), wh.table("songs"),
                                  files_per_batch=files_per_batch, stop_after=stop_after)
+
+
+# --- approximate summaries and alias groups ------------------------------------------------
+
+def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact plays and estimated distinct listeners per UTC date."""
+    return approx.approx_daily_listeners(read_log_feed(spark, folder))
+
+
+def approx_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks holding at least 0.5% of all plays."""
+    return approx.approx_top_tracks(read_log_feed(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentiles of catalogue song durations."""
+    return approx.approx_duration_quantiles(read_song_feed(spark, folder))
+
+
+def approx_column_distincts(spark: SparkSession, folder: str, table: str = "log_feed") -> DataFrame:
+    """Exact non-null and estimated distinct counts of every column of a table."""
+    return approx.approx_column_distincts(read_table(spark, folder, table))
+
+
+def artist_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Artist ids grouped by shared names and song ids, transitively."""
+    return approx.artist_alias_groups(read_song_feed(spark, folder))
