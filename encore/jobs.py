@@ -326,10 +326,7 @@ def scan_log_json(spark: SparkSession, folder: str) -> DataFrame:
 def parse_lines_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Status of every non-blank feed line; writes good records and a quarantine of bad lines."""
     out = output or scratch_path(spark, "parsed")
-    status, songs, logs = json_lines.parse_with_quarantine(read_table(spark, folder, "feed_lines"))
-    songs.write.mode("errorifexists").parquet(f"{out}/song_records")
-    logs.write.mode("errorifexists").parquet(f"{out}/log_records")
-    status.filter(status["status"] != json_lines.OK).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    status = json_lines.write_parsed(read_table(spark, folder, "feed_lines"), out)
     return status.select("feed", "file_path", "line_no", "status")
 
 
@@ -378,7 +375,7 @@ def etl_bulk_from_files(spark: SparkSession, folder: str, warehouse: str | None
 
 
 def resume_log_load(spark: SparkSession, folder: str, warehouse: str | None = None,
-                    files_per_batch: int = 32, stop_after: int | None = None) -> DataFrame:
+                    files_per_batch: int = 64, stop_after: int | None = None) -> DataFrame:
     """File-by-file insert load of the log onto the stored tables, resumable; returns songplays."""
     wh = _warehouse(spark, warehouse)
     if not wh.exists("songplays"):

@@ -56,15 +56,22 @@ def approx_duration_quantiles(song_feed: DataFrame) -> DataFrame:
 
 
 def approx_column_distincts(df: DataFrame) -> DataFrame:
-    """Per column: exact non-null count and an estimate of distinct non-null values (within 5%)."""
+    """Per column: exact non-null count and an estimate of distinct non-null values (within 5%).
+
+    Each value is reduced to its 64-bit hash and stacked as (column, hash), so a
+    single HyperLogLog++ aggregation grouped by column covers every column
+    (one sketch per column instead of one very wide aggregation row).
+    Distinct values collide in 64 bits with negligible probability.
+    """
     cols = df.columns
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(f"`{c}`")).alias(f"_n{i}"))
-        aggs.append(F.approx_count_distinct(F.col(f"`{c}`"), COLUMN_RSD).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    entries = ", ".join(f"'{c}', _n{i}, CAST(_d{i} AS DOUBLE)" for i, c in enumerate(cols))
-    return one.selectExpr(f"stack({len(cols)}, {entries}) as (column_name, non_null, distinct_estimate)")
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"),
+                 F.when(F.col(f"`{c}`").isNotNull(), F.xxhash64(F.col(f"`{c}`"))).alias("h"))
+        for i, c in enumerate(cols)]))
+    stacked = df.select(pairs.alias("_p")).select("_p.*")
+    per = stacked.groupBy("column_name", "position").agg(
+        F.count("h").alias("non_null"), F.approx_count_distinct("h", COLUMN_RSD).cast("double").alias("distinct_estimate"))
+    return per.select("column_name", "non_null", "distinct_estimate")
 
 
 def artist_alias_groups(song_feed: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from encore.operators.ids import assign_dense_ids
 from encore.operators.merge import upsert
 from encore.plans import merges, star, validation
 from encore.schemas import LOG_FEED_TABLES, SONG_FEED_TABLES, TABLES
+from encore.session import checkpoint_dir
 from encore.sources.warehouse import Warehouse
 
 LOADED, REFUSED = "loaded", "refused"
@@ -95,12 +96,15 @@ def load_log_feed(wh: Warehouse, log_feed: DataFrame, mode: str, outcome: LoadOu
         artists = artists if artists is not None else wh.table("artists")
         songs = songs if songs is not None else wh.table("songs")
         if mode == "bulk":
+            facts = star.build_songplays_with(log_feed, artists, songs)
             wh.publish(replace={"time": star.build_time(log_feed), "users": star.build_users(log_feed),
-                                "songplays": star.build_songplays_with(log_feed, artists, songs)})
+                                "songplays": facts}, meta={"songplays_max_id": _max_id(facts, 0)})
         else:
-            facts = merges.new_facts(log_feed, artists, songs, merges.greatest_id(wh.table("songplays")))
+            start = wh.greatest_fact_id()
+            facts = merges.new_facts(log_feed, artists, songs, start)
             wh.publish(replace={"users": merges.upsert_users(wh.table("users"), log_feed)},
-                       append={"time": merges.new_time_rows(wh.table("time"), log_feed), "songplays": facts})
+                       append={"time": merges.new_time_rows(wh.table("time"), log_feed), "songplays": facts},
+                       meta={"songplays_max_id": _max_id(facts, start)})
         status = LOADED
     else:
         outcome.refused_feeds.append("log_feed")
@@ -108,6 +112,12 @@ def load_log_feed(wh: Warehouse, log_feed: DataFrame, mode: str, outcome: LoadOu
     outcome.status.update({t: status for t in LOG_FEED_TABLES})
 
 
+def _max_id(facts: DataFrame, start: int) -> int:
+    """Greatest id of freshly numbered facts (they are materialised, so this is cheap)."""
+    value = facts.agg(F.max("songplay_id")).first()[0]
+    return int(value if value is not None else start)
+
+
 def _finish(outcome: LoadOutcome, rep: DataFrame, raise_on_refusal: bool) -> DataFrame:
     if outcome.refused_feeds and raise_on_refusal:
         raise LoadRefused(outcome.refused_feeds, rep)
@@ -194,8 +204,9 @@ def etl_bulk_quarantine(spark: SparkSession, wh: Warehouse, song_feed: DataFrame
     with_fields = (songs_bad.join(song_fields, list(SEQ)).unionByName(logs_bad.join(log_fields, list(SEQ))))
     with_fields.write.mode("errorifexists").parquet(quarantine_path)
     wh.publish(replace={"songs": star.build_songs(songs_clean), "artists": star.build_artists(songs_clean)})
+    facts = star.build_songplays_with(logs_clean, wh.table("artists"), wh.table("songs"))
     wh.publish(replace={"time": star.build_time(logs_clean), "users": star.build_users(logs_clean),
-                        "songplays": star.build_songplays_with(logs_clean, wh.table("artists"), wh.table("songs"))})
+                        "songplays": facts}, meta={"songplays_max_id": _max_id(facts, 0)})
     return spark.read.parquet(quarantine_path).select(*quarantine.columns).distinct()
 
 
@@ -212,7 +223,7 @@ def _batch_users(rows: DataFrame) -> DataFrame:
 
 
 def resume_log_load(spark: SparkSession, wh: Warehouse, log_feed: DataFrame, artists: DataFrame,
-                    songs: DataFrame, files_per_batch: int = 32, stop_after: int | None = None) -> DataFrame:
+                    songs: DataFrame, files_per_batch: int = 64, stop_after: int | None = None) -> DataFrame:
     """Insert-mode load of the log one file at a time, in binary file_path order, resumable.
 
     Each file is one batch: its time rows insert-ignored, its users upserted
@@ -230,6 +241,7 @@ def resume_log_load(spark: SparkSession, wh: Warehouse, log_feed: DataFrame, art
     Returns the songplays table after the run.
     """
     wh.create_tables(list(LOG_FEED_TABLES))
+    checkpoint_dir(spark)
     done = set()
     if wh.exists(PROGRESS):
         done = {r.file_path for r in wh.table(PROGRESS).select("file_path").collect()}
@@ -242,10 +254,12 @@ def resume_log_load(spark: SparkSession, wh: Warehouse, log_feed: DataFrame, art
             break
         chosen = spark.createDataFrame([(f,) for f in group], "file_path string")
         rows = log_feed.join(F.broadcast(chosen), "file_path", "left_semi")
-        refused = validation.validate_log_feed(rows, "insert").select("file_path").distinct()
-        good = rows.join(refused, "file_path", "left_anti")
+        refused = validation.validate_log_feed(rows, "insert").select("file_path").distinct().checkpoint(eager=True)
+        # The group's valid rows feed four outputs; one written copy spares
+        # re-reading and re-validating the files for each of them.
+        good = rows.join(F.broadcast(refused), "file_path", "left_anti").checkpoint(eager=True)
         resolved = star.resolve_plays(good, artists.select("artist_id", "name"), songs.select("song_id", "title"))
-        start = merges.greatest_id(wh.table("songplays"))
+        start = wh.greatest_fact_id()
         facts = assign_dense_ids(star.fact_columns(resolved, keep_empty=True),
                                  [F.col(c).asc_nulls_last() for c in
                                   ("file_path", "start_time", "line_no", "artist_id", "song_id")],
@@ -255,5 +269,6 @@ def resume_log_load(spark: SparkSession, wh: Warehouse, log_feed: DataFrame, art
             .select("file_path", F.coalesce("status", F.lit(LOADED)).alias("status"))
         wh.publish(replace={"users": users},
                    append={"time": merges.new_time_rows(wh.table("time"), good), "songplays": facts,
-                           PROGRESS: progress})
+                           PROGRESS: progress},
+                   meta={"songplays_max_id": _max_id(facts, start)})
     return wh.table("songplays")

@@ -53,6 +53,13 @@ class Warehouse:
 
     def manifest(self) -> dict:
         """Current table -> list of folders ({} before the first publish)."""
+        return self._state().get("tables", {})
+
+    def meta(self) -> dict:
+        """Small facts recorded with the current tables (for example the greatest fact id)."""
+        return self._state().get("meta", {})
+
+    def _state(self) -> dict:
         versions = self._versions()
         if not versions:
             return {}
@@ -69,12 +76,13 @@ class Warehouse:
             stream.close()
         return json.loads("\n".join(lines))
 
-    def _commit(self, tables: dict) -> None:
+    def _commit(self, tables: dict, meta: dict | None = None) -> None:
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
+        state = {"tables": tables, "meta": {**self.meta(), **(meta or {})}}
         out = self._fs.create(self._Path(f"{self.root}/_manifest/{nxt:08d}.json"), False)
         try:
-            out.write(bytearray(json.dumps(tables, sort_keys=True).encode("utf-8")))
+            out.write(bytearray(json.dumps(state, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
 
@@ -104,11 +112,12 @@ class Warehouse:
         out.write.mode("errorifexists").parquet(folder)
         return folder
 
-    def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None) -> None:
+    def publish(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
+                meta: dict | None = None) -> None:
         """Write every frame to a new folder, then make them current together.
 
         ``replace`` frames become the whole table; ``append`` frames are added
-        to the table's existing rows.
+        to the table's existing rows; ``meta`` values are recorded with them.
         """
         current = self.manifest()
         nxt = dict(current)
@@ -116,7 +125,7 @@ class Warehouse:
             nxt[name] = [self._write(name, df)]
         for name, df in (append or {}).items():
             nxt[name] = list(current.get(name, [])) + [self._write(name, df)]
-        self._commit(nxt)
+        self._commit(nxt, meta)
 
     def _empty(self, name: str) -> DataFrame:
         return self.spark.createDataFrame([], schemas.TABLES[name].schema)
@@ -133,7 +142,8 @@ class Warehouse:
         current = self.manifest()
         order = ["songplays", "users", "songs", "artists", "time"]
         drop = [n for n in order if n in (names or order)]
-        self._commit({k: v for k, v in current.items() if k not in drop})
+        meta = {"songplays_max_id": None} if "songplays" in drop else None
+        self._commit({k: v for k, v in current.items() if k not in drop}, meta)
 
     def reset(self) -> None:
         """Drop every table and recreate the five tables empty."""
@@ -145,4 +155,19 @@ class Warehouse:
 
         They are only ever read: later loads write their results elsewhere.
         """
-        self._commit({**self.manifest(), **{name: [path] for name, path in folders.items()}})
+        meta = {"songplays_max_id": None} if "songplays" in folders else None
+        self._commit({**self.manifest(), **{name: [path] for name, path in folders.items()}}, meta)
+
+    def greatest_fact_id(self) -> int:
+        """The greatest ``songplay_id`` stored (0 when none).
+
+        Loads record it when they publish facts, so it is read from the
+        manifest; only adopted fact folders are scanned, once.
+        """
+        known = self.meta().get("songplays_max_id")
+        if known is not None:
+            return int(known)
+        if not self.exists("songplays"):
+            return 0
+        from pyspark.sql import functions as F
+        return int(self.table("songplays").agg(F.max("songplay_id")).first()[0] or 0)
