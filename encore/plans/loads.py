@@ -179,14 +179,14 @@ def quarantine_song_rows(song_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     marked = validation.mark_song_repeats(song_feed)
     broken_rows = bad.filter(F.col("rule") != "song_id_repeated").select(*SEQ).distinct()
     clean = marked.filter(~F.col("_repeated")).drop("_repeated").join(broken_rows, list(SEQ), "left_anti")
-    return clean, bad.select(F.lit("song").alias("feed"), *SEQ, "rule")
+    return clean.select(*song_feed.columns), bad.select(F.lit("song").alias("feed"), *SEQ, "rule")
 
 
 def quarantine_log_rows(log_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantine) of the log feed under the bulk rules."""
     bad = validation.validate_log_feed(log_feed, "bulk")
     clean = log_feed.join(bad.select(*SEQ).distinct(), list(SEQ), "left_anti")
-    return clean, bad.select(F.lit("log").alias("feed"), *SEQ, "rule")
+    return clean.select(*log_feed.columns), bad.select(F.lit("log").alias("feed"), *SEQ, "rule")
 
 
 def etl_bulk_quarantine(spark: SparkSession, wh: Warehouse, song_feed: DataFrame, log_feed: DataFrame,

@@ -130,8 +130,15 @@ def build_time(log_feed: DataFrame) -> DataFrame:
 # --- lookups -----------------------------------------------------------------
 
 def artist_lookup(song_feed: DataFrame) -> DataFrame:
-    """(artist_id, name) of the bulk artists table."""
-    return build_artists(song_feed).select("artist_id", "name")
+    """(artist_id, name) of the bulk artists table.
+
+    Only the two columns are carried through the dedup, so the scan reads
+    nothing else of the catalogue.
+    """
+    rows = song_feed.select(blank_to_null("artist_id").alias("artist_id"),
+                            blank_to_null("artist_name").alias("name"), *SEQ)
+    first = keep_first(rows.filter(F.col("artist_id").isNotNull()), ["artist_id"], seq_cols())
+    return first.select("artist_id", "name")
 
 
 def song_lookup(song_feed: DataFrame) -> DataFrame:
