@@ -28,7 +28,7 @@ def _ranked(df: DataFrame, value: str, key: str, top: int) -> DataFrame:
 def top_songs(log_feed: DataFrame, song_feed: DataFrame, top: int = 100) -> DataFrame:
     """Songs ranked by plays resolved to them (a play counts once per matched song)."""
     per_title = star.plays(log_feed).groupBy("song").agg(F.count(F.lit(1)).alias("plays"))
-    songs = star.song_lookup(song_feed)
+    songs = star.song_lookup(song_feed, with_artist=False)
     joined = songs.join(per_title, songs["title"].eqNullSafe(per_title["song"]), "inner")
     counted = joined.select("song_id", "title", "plays")
     return _ranked(counted, "plays", "song_id", top).select("rank", "song_id", "title", "plays")
@@ -182,7 +182,7 @@ def fan_out_plays(log_feed: DataFrame, song_feed: DataFrame) -> DataFrame:
 def unmatched_tracks(log_feed: DataFrame, song_feed: DataFrame) -> DataFrame:
     """(song, artist) texts of plays that no catalogue title matches, most played first."""
     p = star.plays(log_feed)
-    titles = star.song_lookup(song_feed).select(F.col("title").alias("_title")).distinct()
+    titles = star.song_lookup(song_feed, with_artist=False).select(F.col("title").alias("_title")).distinct()
     missing = p.join(titles, p["song"].eqNullSafe(titles["_title"]), "left_anti")
     return missing.groupBy("song", "artist").agg(
         F.count(F.lit(1)).alias("plays"),

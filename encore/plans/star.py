@@ -141,11 +141,13 @@ def artist_lookup(song_feed: DataFrame) -> DataFrame:
     return first.select("artist_id", "name")
 
 
-def song_lookup(song_feed: DataFrame) -> DataFrame:
-    """(song_id, title, artist_id) of the first record of each non-null song id; empty as null."""
+def song_lookup(song_feed: DataFrame, with_artist: bool = True) -> DataFrame:
+    """(song_id, title[, artist_id]) of the first record of each non-null song id; empty as null."""
+    extra = [blank_to_null("artist_id").alias("artist_id")] if with_artist else []
     songs = song_feed.filter(F.col("song_id").isNotNull()).select(
-        "song_id", blank_to_null("title").alias("title"), blank_to_null("artist_id").alias("artist_id"), *SEQ)
-    return keep_first(songs, ["song_id"], seq_cols()).select("song_id", "title", "artist_id")
+        "song_id", blank_to_null("title").alias("title"), *extra, *SEQ)
+    cols = ["song_id", "title"] + (["artist_id"] if with_artist else [])
+    return keep_first(songs, ["song_id"], seq_cols()).select(*cols)
 
 
 # --- facts -------------------------------------------------------------------
@@ -189,7 +191,7 @@ def number_facts(facts: DataFrame, start=0, line_only: bool = False) -> DataFram
 
 def build_songplays(log_feed: DataFrame, song_feed: DataFrame) -> DataFrame:
     """Bulk fact rows resolved against the artists and songs built from the song feed."""
-    resolved = resolve_plays(log_feed, artist_lookup(song_feed), song_lookup(song_feed).drop("artist_id"))
+    resolved = resolve_plays(log_feed, artist_lookup(song_feed), song_lookup(song_feed, with_artist=False))
     return number_facts(fact_columns(resolved))
 
 
