@@ -108,6 +108,16 @@ def fan_out_plays(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.fan_out_plays(read_log_feed(spark, folder), read_song_feed(spark, folder))
 
 
+def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions cut by 30 minutes of inactivity, with the app sessions they span."""
+    return analytics.listening_sessions(read_log_feed(spark, folder))
+
+
+def skipped_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per track: plays with a next play of the same user, and how many were cut short."""
+    return analytics.skipped_tracks(read_log_feed(spark, folder))
+
+
 def unmatched_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks named in plays that no catalogue title matches."""
     return analytics.unmatched_tracks(read_log_feed(spark, folder), read_song_feed(spark, folder))

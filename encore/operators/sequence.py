@@ -44,6 +44,25 @@ def previous_value(df: DataFrame, key: Sequence[str], bucket: str, order: Sequen
     ).withColumnRenamed("_is_first", f"{out}_is_first").drop("_prev_in", "_prev_bucket", "_has_prev")
 
 
+def next_value(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence, value: str,
+               out: str) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same key in ``order`` (null for the last).
+
+    ``bucket`` must not decrease along ``order``; the mirror of :func:`previous_value`.
+    """
+    keys = list(key)
+    order_cols = _cols(order)
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
+    marked = df.withColumn("_next_in", F.lead(F.struct(F.col(value).alias("v"))).over(inner))
+    per_bucket = (df.groupBy(*keys, bucket)
+                    .agg(F.min_by(F.col(value), F.struct(*order_cols)).alias("_first")))
+    across = Window.partitionBy(*keys).orderBy(bucket)
+    per_bucket = per_bucket.select(*keys, bucket, F.lead("_first").over(across).alias("_next_bucket"))
+    joined = marked.join(per_bucket, [*keys, bucket], "left")
+    nxt = F.when(F.col("_next_in").isNotNull(), F.col("_next_in.v")).otherwise(F.col("_next_bucket"))
+    return joined.withColumn(out, nxt).drop("_next_in", "_next_bucket")
+
+
 def running_count(df: DataFrame, key: Sequence[str], bucket: str, order: Sequence, flag: str,
                   out: str) -> DataFrame:
     """Add ``out``: the number of rows with a true ``flag`` up to and including this row."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import SEQ, date_of, epoch_ms_to_timestamp, parse_int32
-from encore.operators.sequence import previous_value, running_count
+from encore.operators.sequence import next_value, previous_value, running_count
 from encore.plans import star
 
 HOUR_MS = 3_600_000
@@ -188,3 +188,47 @@ def unmatched_tracks(log_feed: DataFrame, song_feed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct(F.nullif(F.col("userId"), F.lit(""))).alias("users")).orderBy(
         F.col("plays").desc(), "song", "artist")
+
+
+# --- listening behaviour --------------------------------------------------------------
+
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def listening_sessions(log_feed: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Sessions cut by inactivity: a user's play starts a new session after a gap longer than ``gap_ms``.
+
+    Plays with a valid user id and a timestamp, in (ts, seq) order per user.
+    One row per derived session: user_id, session_no (1, 2, ... per user),
+    session_start, session_end, plays, and app_sessions (distinct app
+    ``sessionId`` values inside it), to compare the app's session ids with
+    actual listening.
+    """
+    p = star.valid_user_plays(log_feed).filter(F.col("ts").isNotNull())
+    p = p.select("user_id", "ts", "start_time", "sessionId", *SEQ, F.floor(F.col("ts") / HOUR_MS).alias("_bucket"))
+    order = ["ts", *SEQ]
+    with_prev = previous_value(p, ["user_id"], "_bucket", order, "ts", "prev_ts")
+    starts = with_prev.withColumn("_new", F.col("prev_ts_is_first") | (F.col("ts") - F.col("prev_ts") > gap_ms))
+    numbered = running_count(starts, ["user_id"], "_bucket", order, "_new", "session_no")
+    return numbered.groupBy("user_id", "session_no").agg(
+        F.min("start_time").alias("session_start"),
+        F.max("start_time").alias("session_end"),
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("sessionId").alias("app_sessions"))
+
+
+def skipped_tracks(log_feed: DataFrame) -> DataFrame:
+    """Per track text (song, artist): plays followed by another play of the same user, and skips.
+
+    A play is skipped when the user's next play (by ts, then seq) starts
+    before the play's ``length`` has elapsed.  Plays need a valid user id, a
+    timestamp and a length; a user's last play has no successor and is not
+    counted.  skip_rate = skips / plays.
+    """
+    p = star.valid_user_plays(log_feed).filter(F.col("ts").isNotNull())
+    p = p.select("user_id", "ts", "length", "song", "artist", *SEQ, F.floor(F.col("ts") / HOUR_MS).alias("_bucket"))
+    with_next = next_value(p, ["user_id"], "_bucket", ["ts", *SEQ], "ts", "next_ts")
+    followed = with_next.filter(F.col("next_ts").isNotNull() & F.col("length").isNotNull())
+    skipped = (F.col("next_ts") - F.col("ts")) < F.col("length") * 1000.0
+    per = followed.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"), F.count_if(skipped).alias("skips"))
+    return per.withColumn("skip_rate", F.col("skips") / F.col("plays"))

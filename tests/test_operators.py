@@ -10,7 +10,7 @@ from encore.operators.components import connected_components, group_star_edges
 from encore.operators.dedup import keep_first, keep_last
 from encore.operators.ids import assign_dense_ids
 from encore.operators.merge import insert_ignore, upsert
-from encore.operators.sequence import previous_value, running_count
+from encore.operators.sequence import next_value, previous_value, running_count
 
 
 def _data(n=400, keys=7, seed=3):
@@ -77,6 +77,14 @@ def test_previous_value_and_running_count_match_a_global_window(spark):
     assert a == b
 
 
+def test_next_value_matches_lead(spark):
+    rows = _data(500, seed=9)
+    df = spark.createDataFrame(rows, "k string, t int, v string, i int").withColumn("b", F.floor(F.col("t") / 7))
+    got = next_value(df, ["k"], "b", ["t", "i"], "i", "nxt")
+    exp = df.withColumn("nxt", F.lead("i").over(Window.partitionBy("k").orderBy("t", "i")))
+    assert sorted((r.i, r.nxt) for r in got.collect()) == sorted((r.i, r.nxt) for r in exp.collect())
+
+
 def test_insert_ignore_and_upsert(spark):
     target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     batch = spark.createDataFrame([(2, "B"), (3, None)], "k int, v string")
