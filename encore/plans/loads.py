@@ -174,8 +174,13 @@ TABLES_ORDER = ("songs", "artists", "time", "users", "songplays")
 # --- keep going on bad data ---------------------------------------------------------------
 
 def quarantine_song_rows(song_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean records, quarantine) of the song feed under the bulk rules."""
-    bad = validation.validate_song_feed(song_feed, "bulk")
+    """(clean records, quarantine) of the song feed under the bulk rules.
+
+    The violations are written once (to the checkpoint folder); the clean
+    records and the quarantine both read that copy.
+    """
+    checkpoint_dir(song_feed.sparkSession)
+    bad = validation.validate_song_feed(song_feed, "bulk").checkpoint(eager=True)
     marked = validation.mark_song_repeats(song_feed)
     broken_rows = bad.filter(F.col("rule") != "song_id_repeated").select(*SEQ).distinct()
     clean = marked.filter(~F.col("_repeated")).drop("_repeated").join(broken_rows, list(SEQ), "left_anti")
@@ -184,7 +189,8 @@ def quarantine_song_rows(song_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quarantine_log_rows(log_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantine) of the log feed under the bulk rules."""
-    bad = validation.validate_log_feed(log_feed, "bulk")
+    checkpoint_dir(log_feed.sparkSession)
+    bad = validation.validate_log_feed(log_feed, "bulk").checkpoint(eager=True)
     clean = log_feed.join(bad.select(*SEQ).distinct(), list(SEQ), "left_anti")
     return clean.select(*log_feed.columns), bad.select(F.lit("log").alias("feed"), *SEQ, "rule")
 

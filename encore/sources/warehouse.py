@@ -96,6 +96,10 @@ class Warehouse:
         if folders is None:
             raise KeyError(f"table {name!r} does not exist")
         spec = schemas.TABLES.get(name)
+        if not folders:
+            if spec is None:
+                raise KeyError(f"table {name!r} has no data and no declared schema")
+            return self.spark.createDataFrame([], spec.schema)
         if spec is None:
             return self.spark.read.parquet(*folders)
         df = self.spark.read.schema(_stored_schema(self.spark, folders[0], spec)).parquet(*folders)
@@ -127,15 +131,12 @@ class Warehouse:
             nxt[name] = list(current.get(name, [])) + [self._write(name, df)]
         self._commit(nxt, meta)
 
-    def _empty(self, name: str) -> DataFrame:
-        return self.spark.createDataFrame([], schemas.TABLES[name].schema)
-
     def create_tables(self, names=None) -> None:
-        """Create the missing tables, empty."""
+        """Create the missing tables, empty (an empty table has no folder yet)."""
         current = self.manifest()
         missing = [n for n in (names or schemas.TABLES) if n not in current]
         if missing:
-            self.publish(replace={n: self._empty(n) for n in missing})
+            self._commit({**current, **{n: [] for n in missing}})
 
     def drop_tables(self, names=None) -> None:
         """Drop the given (default: all) tables, the fact table first."""

@@ -89,3 +89,13 @@ def test_warehouse_publish_is_atomic_per_manifest(spark, scratch):
     assert not wh.exists("songs")
     wh.create_tables()
     assert wh.table("songs").count() == 0
+
+
+def test_date_filters_read_only_their_days(spark, scratch):
+    rows = [(i, day(d, 1), 1, "free", None, None, 1, None, None) for i, d in enumerate([1, 2, 3, 3], start=1)]
+    path = os.path.join(scratch, "by_day")
+    exports.write_by_day(spark.createDataFrame(rows, SONGPLAYS.schema), path)
+    picked = exports.read_days(spark, path, "2023-09-02", "2023-09-03")
+    assert sorted(r.songplay_id for r in picked.collect()) == [2, 3, 4]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
