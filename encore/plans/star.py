@@ -152,16 +152,29 @@ def song_lookup(song_feed: DataFrame, with_artist: bool = True) -> DataFrame:
 
 # --- facts -------------------------------------------------------------------
 
+def resolve_pairs(pairs: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each distinct (artist, song) text pair with every (artist_id, song_id) it resolves to."""
+    with_artist = lookup(pairs, artists, "artist", "name", ["artist_id"])
+    return lookup(with_artist, songs, "song", "title", ["song_id"])
+
+
 def resolve_plays(log_feed: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays joined to every artist of the same name and every song of the same title.
 
     ``artists`` holds (artist_id, name) and ``songs`` (song_id, title).
     A play gives max(m,1) x max(n,1) rows for m artist and n song matches.
+
+    The lookups are joined to the distinct (artist, song) texts of the plays,
+    not to the plays: the plays then meet the small pair map in one join, so
+    they are shuffled at most once (and not at all when the pair map is small
+    enough to broadcast), however large the catalogue.
     """
     p = plays(log_feed).select("ts", "userId", "level", "song", "artist", "sessionId",
                                "location", "userAgent", *SEQ)
-    with_artist = lookup(p, artists, "artist", "name", ["artist_id"])
-    return lookup(with_artist, songs, "song", "title", ["song_id"])
+    pairs = resolve_pairs(p.select("artist", "song").distinct(), artists, songs)
+    pairs = pairs.withColumnsRenamed({"artist": "_pair_artist", "song": "_pair_song"})
+    on = p["artist"].eqNullSafe(pairs["_pair_artist"]) & p["song"].eqNullSafe(pairs["_pair_song"])
+    return p.join(pairs, on, "inner").drop("_pair_artist", "_pair_song")
 
 
 def fact_columns(resolved: DataFrame, keep_empty: bool = False) -> DataFrame:
