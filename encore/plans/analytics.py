@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from encore.functions import SEQ, date_of, epoch_ms_to_timestamp, parse_int32
 from encore.operators.sequence import next_value, previous_value, running_count
 from encore.plans import star
+from encore.session import checkpoint_dir
 
 HOUR_MS = 3_600_000
 
@@ -72,14 +73,25 @@ def _level_plays(log_feed: DataFrame) -> DataFrame:
     return starts
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder; later branches read that copy.
+
+    The ordered per-user steps use their input twice (rows and per-bucket
+    boundaries); without this, every branch would rescan the log and redo
+    the windows before it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def user_level_history(log_feed: DataFrame) -> DataFrame:
     """Each user's level as intervals: one row per maximal run of equal levels."""
-    starts = _level_plays(log_feed)
+    starts = _materialised(_level_plays(log_feed))
     numbered = running_count(starts, ["user_id"], "_bucket", ["ts", *SEQ], "run_start", "run_no")
-    runs = numbered.groupBy("user_id", "run_no").agg(
+    runs = _materialised(numbered.groupBy("user_id", "run_no").agg(
         F.min_by("level", F.struct("ts", *SEQ)).alias("level"),
         F.min("start_time").alias("valid_from"),
-        F.count(F.lit(1)).alias("plays"))
+        F.count(F.lit(1)).alias("plays")))
     following = runs.select("user_id", (F.col("run_no") - 1).alias("run_no"), F.col("valid_from").alias("valid_to"))
     return runs.join(following, ["user_id", "run_no"], "left").select(
         "user_id", "level", "valid_from", "valid_to", "plays")
@@ -208,7 +220,8 @@ def listening_sessions(log_feed: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Dat
     p = p.select("user_id", "ts", "start_time", "sessionId", *SEQ, F.floor(F.col("ts") / HOUR_MS).alias("_bucket"))
     order = ["ts", *SEQ]
     with_prev = previous_value(p, ["user_id"], "_bucket", order, "ts", "prev_ts")
-    starts = with_prev.withColumn("_new", F.col("prev_ts_is_first") | (F.col("ts") - F.col("prev_ts") > gap_ms))
+    starts = _materialised(
+        with_prev.withColumn("_new", F.col("prev_ts_is_first") | (F.col("ts") - F.col("prev_ts") > gap_ms)))
     numbered = running_count(starts, ["user_id"], "_bucket", order, "_new", "session_no")
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("start_time").alias("session_start"),
