@@ -131,6 +131,39 @@ class Warehouse:
             nxt[name] = list(current.get(name, [])) + [self._write(name, df)]
         self._commit(nxt, meta)
 
+    # --- partition-wise replacement ---------------------------------------------------------
+    def parts(self, name: str) -> dict:
+        """Partition value -> folder of a table written with :meth:`replace_parts`."""
+        return dict(self.meta().get(f"{name}.parts", {}))
+
+    def read_parts(self, name: str, values, schema) -> DataFrame:
+        """Rows of the given partition values (an empty frame of ``schema`` when none exist)."""
+        known = self.parts(name)
+        folders = [known[str(v)] for v in values if str(v) in known]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def replace_parts(self, name: str, df: DataFrame, part_col: str) -> None:
+        """Write ``df`` partitioned by the integer column ``part_col``; its partitions replace
+        the stored ones with the same values, all others stay as they are.
+
+        Only the partitions present in ``df`` are written, so an update that
+        touches a few hours or buckets costs those, not the whole table.
+        """
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.withColumn("_part", df[part_col].cast("long")).write.mode("errorifexists") \
+            .partitionBy("_part").parquet(folder)
+        written = {}
+        base = self._Path(folder)
+        if self._fs.exists(base):
+            for status in self._fs.listStatus(base):
+                child = status.getPath().getName()
+                if status.isDirectory() and child.startswith("_part="):
+                    written[child[len("_part="):]] = f"{folder}/{child}"
+        parts = {**self.parts(name), **written}
+        self._commit({**self.manifest(), name: sorted(parts.values())}, {f"{name}.parts": parts})
+
     def create_tables(self, names=None) -> None:
         """Create the missing tables, empty (an empty table has no folder yet)."""
         current = self.manifest()

@@ -5,6 +5,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.plans import exports
 from encore.schemas import SONGPLAYS
@@ -99,3 +100,17 @@ def test_date_filters_read_only_their_days(spark, scratch):
     assert sorted(r.songplay_id for r in picked.collect()) == [2, 3, 4]
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_replace_parts_rewrites_only_the_given_partitions(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    schema = "k int, v string"
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], schema).withColumn("p", F.col("k") % 2)
+    wh.replace_parts("t", first, "p")
+    assert sorted(wh.parts("t")) == ["0", "1"]
+    update = spark.createDataFrame([(2, "B")], schema).withColumn("p", F.col("k") % 2)
+    wh.replace_parts("t", update, "p")
+    rows = sorted(tuple(r) for r in spark.read.schema(schema).parquet(*wh.parts("t").values()).collect())
+    assert rows == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(tuple(r) for r in wh.read_parts("t", [1], schema).collect()) == [(1, "a"), (3, "c")]
+    assert wh.read_parts("t", [7], schema).count() == 0
