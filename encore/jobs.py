@@ -118,6 +118,11 @@ def skipped_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.skipped_tracks(read_log_feed(spark, folder))
 
 
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week: listeners and how many play again in each of the next four weeks."""
+    return analytics.weekly_retention(read_log_feed(spark, folder))
+
+
 def unmatched_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks named in plays that no catalogue title matches."""
     return analytics.unmatched_tracks(read_log_feed(spark, folder), read_song_feed(spark, folder))
@@ -416,6 +421,11 @@ def approx_column_distincts(spark: SparkSession, folder: str, table: str = "log_
     return approx.approx_column_distincts(read_table(spark, folder, table))
 
 
+def artist_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Alias groups of several artist ids, with each id's name and location."""
+    return approx.artist_merge_candidates(read_song_feed(spark, folder))
+
+
 def artist_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Artist ids grouped by shared names and song ids, transitively."""
     return approx.artist_alias_groups(read_song_feed(spark, folder))

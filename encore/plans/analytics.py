@@ -245,3 +245,35 @@ def skipped_tracks(log_feed: DataFrame) -> DataFrame:
     skipped = (F.col("next_ts") - F.col("ts")) < F.col("length") * 1000.0
     per = followed.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"), F.count_if(skipped).alias("skips"))
     return per.withColumn("skip_rate", F.col("skips") / F.col("plays"))
+
+
+RETENTION_WEEKS = 4
+
+
+def week_start(date_col):
+    """Monday of the (ISO) week of a date; pure date arithmetic, no time zone."""
+    d = F.col(date_col) if isinstance(date_col, str) else date_col
+    return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
+
+
+def weekly_retention(log_feed: DataFrame, weeks: int = RETENTION_WEEKS) -> DataFrame:
+    """Per week (Monday start, UTC): listeners and how many of them play again 1..``weeks`` weeks later.
+
+    Listening is reduced to distinct (user, week) pairs first; each pair is
+    then expanded into its ``weeks`` target weeks and joined on (user, week),
+    so a user meets at most ``weeks`` partners and no range join is needed.
+    Columns: week_start, listeners, retained_1 .. retained_<weeks>.
+    """
+    p = star.valid_user_plays(log_feed).filter(F.col("ts").isNotNull())
+    active = p.select("user_id", week_start(date_of("start_time")).alias("week_start")).distinct()
+    targets = active.select("user_id", "week_start",
+                            F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k"))
+    targets = targets.withColumn("_target", F.date_add("week_start", F.col("k") * 7))
+    later = active.select("user_id", F.col("week_start").alias("_target"), F.lit(True).alias("_back"))
+    back = targets.join(later, ["user_id", "_target"], "left")
+    per = back.groupBy("week_start").pivot("k", list(range(1, weeks + 1))).agg(
+        F.count_if(F.col("_back").isNotNull()))
+    listeners = active.groupBy("week_start").agg(F.count(F.lit(1)).alias("listeners"))
+    out = listeners.join(per, "week_start")
+    return out.select("week_start", "listeners",
+                      *[F.col(str(k)).cast("long").alias(f"retained_{k}") for k in range(1, weeks + 1)])

@@ -83,3 +83,15 @@ def artist_alias_groups(song_feed: DataFrame) -> DataFrame:
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").select(
         F.col("node").alias("artist_id"), F.col("component").alias("group_id"), "group_size")
+
+
+def artist_merge_candidates(song_feed: DataFrame) -> DataFrame:
+    """Alias groups of two or more artist ids, each id with its bulk-loaded name and location.
+
+    For review before merging ids: one row per artist_id of such a group,
+    with group_id, group_size, name and location (first record per id).
+    """
+    groups = artist_alias_groups(song_feed).filter(F.col("group_size") >= 2)
+    artists = star.build_artists(song_feed).select("artist_id", "name", "location")
+    return groups.join(artists, "artist_id", "left").select(
+        "group_id", "group_size", "artist_id", "name", "location")
