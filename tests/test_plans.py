@@ -19,7 +19,7 @@ BATCH_JOBS = [
     "profile_columns", "validate_song_feed", "validate_log_feed", "check_not_null", "check_primary_key",
     "check_ranges", "check_types", "insert_ignore_songs", "insert_ignore_time", "upsert_users", "upsert_artists",
     "append_songplays", "approx_daily_listeners", "approx_top_tracks", "approx_duration_quantiles",
-    "approx_column_distincts",
+    "approx_column_distincts", "listening_sessions", "skipped_tracks", "weekly_retention",
 ]
 
 
