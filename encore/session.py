@@ -23,6 +23,29 @@ RECOMMENDED_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Starts with enough shuffle partitions that each holds about
+    ``target_partition_bytes`` of the input (so sorts and windows fit in
+    executor memory and spill little), lets adaptive execution merge small
+    ones, and splits files into scan tasks of the same size.  For 100 TB this
+    gives about 400,000 initial partitions, coalesced at run time.
+    """
+    partitions = max(8, -(-int(input_bytes) // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "encore", conf: dict | None = None) -> SparkSession:
     """Create (or get) a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)

@@ -142,3 +142,10 @@ def test_connected_components_match_union_find(spark):
 def test_group_star_edges_link_each_member_to_the_least(spark):
     df = spark.createDataFrame([("b", "g"), ("a", "g"), ("c", "g"), ("d", None)], "node string, grp string")
     assert sorted(tuple(r) for r in group_star_edges(df, "node", "grp").collect()) == [("b", "a"), ("c", "a")]
+
+
+def test_sized_conf_scales_partitions_with_the_input():
+    from encore.session import sized_conf
+    small, big = sized_conf(10 * 2**20), sized_conf(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
