@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
 
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# More reducers than this make shuffle bookkeeping the bottleneck; shuffled
+# data is usually well below the raw input once columns are pruned.
+MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def sized_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
@@ -32,10 +35,10 @@ def sized_conf(input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_
     Starts with enough shuffle partitions that each holds about
     ``target_partition_bytes`` of the input (so sorts and windows fit in
     executor memory and spill little), lets adaptive execution merge small
-    ones, and splits files into scan tasks of the same size.  For 100 TB this
-    gives about 400,000 initial partitions, coalesced at run time.
+    ones, and splits files into scan tasks of the same size.  The count is
+    capped at ``MAX_SHUFFLE_PARTITIONS`` (reached from about 25 TB of input).
     """
-    partitions = max(8, -(-int(input_bytes) // target_partition_bytes))
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(8, -(-int(input_bytes) // target_partition_bytes)))
     size = str(target_partition_bytes)
     return {
         "spark.sql.shuffle.partitions": str(partitions),

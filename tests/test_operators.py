@@ -146,6 +146,7 @@ def test_group_star_edges_link_each_member_to_the_least(spark):
 
 def test_sized_conf_scales_partitions_with_the_input():
     from encore.session import sized_conf
-    small, big = sized_conf(10 * 2**20), sized_conf(100 * 2**40)
+    small, mid, big = sized_conf(10 * 2**20), sized_conf(2**40), sized_conf(100 * 2**40)
     assert small["spark.sql.shuffle.partitions"] == "8"
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 2**40 // (256 * 2**20)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
