@@ -8,7 +8,8 @@ A global ``row_number()`` would move every row into one partition.  Instead:
 2. tag rows with ``monotonically_increasing_id`` -- its upper bits are the
    partition index and its lower 33 bits the row's position in the partition;
 3. checkpoint to the shared checkpoint folder, which pins the numbering and
-   cuts the lineage, so a lost executor cannot renumber rows;
+   cuts the lineage, so a lost executor cannot renumber rows (the input is
+   kept only for the sampling and checkpoint jobs, then released);
 4. count rows per partition (one small row per partition), turn the counts
    into offsets, and add them back with a broadcast join whose size is
    bounded by the number of partitions.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +39,18 @@ def assign_dense_ids(df: DataFrame, order: Sequence[Column], id_col: str, start:
     spark = df.sparkSession
     checkpoint_dir(spark)
     keep = list(columns or df.columns)
-    tagged = (df.repartitionByRange(*order)
-                .sortWithinPartitions(*order)
-                .withColumn("_mono", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    # The range bounds are sampled in a job of their own; keeping the input
+    # for the two jobs that follow saves computing it twice.
+    already_kept = df.storageLevel != StorageLevel.NONE
+    source = df if already_kept else df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged = (source.repartitionByRange(*order)
+                        .sortWithinPartitions(*order)
+                        .withColumn("_mono", F.monotonically_increasing_id())
+                        .checkpoint(eager=True))
+    finally:
+        if not already_kept:
+            source.unpersist()
     tagged = tagged.withColumn("_part", F.shiftrightunsigned("_mono", 33))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
