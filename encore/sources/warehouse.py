@@ -9,8 +9,9 @@ folder, an appended table (facts, insert-ignored time rows) keeps its folders
 and gains one, so appends never rewrite what is stored.  Creating a file that must not
 exist yet is atomic on the Hadoop file systems, so readers see either the
 whole load or none of it.  A crash between writing folders and creating the
-manifest leaves only unreferenced folders behind; a second concurrent
-writer of the same warehouse is not supported.
+manifest leaves only unreferenced folders behind.  Two writers publishing at
+once cannot both win: the one whose manifest number is already taken fails
+instead of replacing the other's tables (it must re-read and retry).
 """
 
 from __future__ import annotations

@@ -114,3 +114,14 @@ def test_replace_parts_rewrites_only_the_given_partitions(spark, scratch):
     assert rows == [(1, "a"), (2, "B"), (3, "c")]
     assert sorted(tuple(r) for r in wh.read_parts("t", [1], schema).collect()) == [(1, "a"), (3, "c")]
     assert wh.read_parts("t", [7], schema).count() == 0
+
+
+def test_a_stale_writer_cannot_overwrite_a_newer_manifest(spark, scratch):
+    first, second = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    first.create_tables(["songs"])
+    stale = second._versions()
+    first.create_tables(["time"])
+    second._versions = lambda: stale
+    with pytest.raises(Exception):
+        second.create_tables(["users"])
+    assert set(Warehouse(spark, scratch).manifest()) == {"songs", "time"}
