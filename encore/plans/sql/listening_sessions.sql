@@ -14,6 +14,6 @@ s AS (
               OVER (PARTITION BY user_id ORDER BY ts, file_path, line_no ROWS UNBOUNDED PRECEDING) AS session_no
     FROM v
 )
-SELECT user_id, session_no, min(epoch_ms(ts)) AS session_start, max(epoch_ms(ts)) AS session_end,
+SELECT user_id, CAST(session_no AS BIGINT) AS session_no, min(epoch_ms(ts)) AS session_start, max(epoch_ms(ts)) AS session_end,
        count(*) AS plays, count(DISTINCT sessionId) AS app_sessions
 FROM s GROUP BY user_id, session_no
