@@ -71,3 +71,28 @@ def test_first_and_last_per_key(spark, data):
         members = [i for i, d in enumerate(data) if d[0] == k]
         assert first[k] == min(members, key=rank)
         assert last[k] == max(members, key=rank)
+
+
+def test_facts_do_not_depend_on_input_partitioning(spark, sf001):
+    from encore.plans import star
+    from encore.sources.tables import read_log_feed, read_song_feed
+    log, song = read_log_feed(spark, sf001), read_song_feed(spark, sf001)
+    a = star.build_songplays(log, song).collect()
+    b = star.build_songplays(log.repartition(7, "userId"), song.repartition(3)).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+
+
+def test_dimension_merges_are_idempotent(spark, sf001):
+    from encore.plans import merges
+    from encore.sources.tables import read_log_feed, read_song_feed, read_table
+    log, song = read_log_feed(spark, sf001), read_song_feed(spark, sf001)
+    pairs = [
+        (merges.upsert_users, read_table(spark, sf001, "stored_users"), log),
+        (merges.upsert_artists, read_table(spark, sf001, "stored_artists"), song),
+        (merges.insert_ignore_songs, read_table(spark, sf001, "stored_songs"), song),
+        (merges.insert_ignore_time, read_table(spark, sf001, "stored_time"), log),
+    ]
+    for merge, stored, feed in pairs:
+        once = merge(stored, feed)
+        twice = merge(once, feed)
+        assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
