@@ -44,3 +44,20 @@ def test_bulk_load_of_clean_feeds_stores_every_table(spark, clean):
 @pytest.mark.parametrize("name", sql.names())
 def test_matches_reference_sql_on_clean_feeds(spark, clean, name):
     assert_same(getattr(jobs, name)(spark, clean), duck(clean), sql.load(name))
+
+
+def test_bulk_load_from_parsable_files_equals_the_bulk_load_of_their_records(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from encore.sources import json_lines
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = read_table(spark, sf001, "feed_lines")
+    status, _, _ = json_lines.parse_with_quarantine(lines)
+    bad = status.filter(F.col("status") != "ok").select("file_path", "line_no")
+    lines.join(bad, ["file_path", "line_no"], "left_anti").write.parquet(os.path.join(folder, "feed_lines.parquet"))
+    from_files = sorted(tuple(r) for r in jobs.etl_bulk_from_files(spark, folder).collect())
+    assert len(from_files) == 5
+    clean_lines = read_table(spark, folder, "feed_lines")
+    json_lines.scan_song_json(clean_lines).write.parquet(os.path.join(folder, "song_feed.parquet"))
+    json_lines.scan_log_json(clean_lines).write.parquet(os.path.join(folder, "log_feed.parquet"))
+    assert from_files == sorted(tuple(r) for r in jobs.etl_bulk(spark, folder).collect())
