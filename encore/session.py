@@ -8,7 +8,6 @@ gets a private scratch folder, so tests and notebooks work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,12 +83,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
