@@ -48,10 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
-    builder = SparkSession.builder.appName(f"encore {args.job}")
-    spark = builder.getOrCreate()
+    spark = SparkSession.builder.appName(f"encore {args.job}").getOrCreate()
+    explicit = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
+        # Settings given explicitly (for example with --conf) win.
+        if not explicit.contains(key):
             spark.conf.set(key, value)
     result = known[args.job](spark, args.folder, **dict(_param(p) for p in args.set))
     if args.output:
