@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import packing, quality_rules, token_files, vector_search
+from encore.llm import jaccard_join, packing, quality_rules, token_files, vector_search
 from encore.llm.word_encoder import tokenizer_file
 from encore.session import scratch_path, ship_package
 from encore.sources import tables
@@ -46,3 +46,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth one, by integer inner product."""
     vectors = vector_search.integer_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
     return vector_search.top_k(vectors, F.col("id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: 5-word runs, Jaccard similarity of 0.8 or more."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"), size=5, percent=80)
