@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import jaccard_join, packing, quality_rules, token_files, vector_search
+from encore.llm import jaccard_join, packing, quality_rules, substring_dedup, token_files, vector_search
 from encore.llm.word_encoder import tokenizer_file
 from encore.session import scratch_path, ship_package
 from encore.sources import tables
@@ -51,3 +51,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: 5-word runs, Jaccard similarity of 0.8 or more."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"), size=5, percent=80)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings of 400 or more that also occur elsewhere."""
+    found = substring_dedup.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=400)
+    return found.select("doc_id", "result.n_bytes", "result.n_removed", "result.n_spans",
+                        F.sha2("result.kept", 256).alias("kept_sha256"))
