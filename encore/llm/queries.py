@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import jaccard_join, packing, quality_rules, substring_dedup, token_files, vector_search
+from encore.llm import (
+    jaccard_join, packing, personal_data, quality_rules, secret_scan, spans, substring_dedup, token_files, vector_search,
+)
 from encore.llm.word_encoder import tokenizer_file
 from encore.session import scratch_path, ship_package
 from encore.sources import tables
@@ -58,3 +60,19 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = substring_dedup.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), length=400)
     return found.select("doc_id", "result.n_bytes", "result.n_removed", "result.n_spans",
                         F.sha2("result.kept", 256).alias("kept_sha256"))
+
+
+def _described(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    own = F.col("spans")
+    return found.select("doc_id", *(spans.count_of(own, k).alias(f"n_{k}") for k in kinds),
+                        spans.base_digest(own).alias("base_sha256"), spans.joined(own).alias("spans"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, by pattern and by learned format."""
+    return _described(secret_scan.find_secrets(read_table(spark, folder, "documents")), secret_scan.KINDS)
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data, by pattern and by learned context."""
+    return _described(personal_data.find_personal_data(read_table(spark, folder, "documents")), personal_data.KINDS)
