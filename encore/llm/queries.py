@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import (
-    jaccard_join, packing, personal_data, quality_rules, secret_scan, spans, substring_dedup, token_files, vector_search,
+    importance, jaccard_join, merge_dropout, packing, personal_data, quality_rules, secret_scan, spans, substring_dedup,
+    token_files, vector_search,
 )
 from encore.llm.word_encoder import tokenizer_file
 from encore.session import scratch_path, ship_package
@@ -76,3 +77,18 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, by pattern and by learned context."""
     return _described(personal_data.find_personal_data(read_table(spark, folder, "documents")), personal_data.KINDS)
+
+
+def varied_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document with one merge in ten skipped, and whether they decode to its text."""
+    return merge_dropout.segment(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight as good text, and whether resampling keeps it.
+
+    As many documents are kept as the labels say are good.
+    """
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    good = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
+    return importance.resample(docs, labels.filter("quality = 1"), share=good or 0.0)

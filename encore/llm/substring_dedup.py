@@ -243,3 +243,13 @@ def _cut(text: Column, spans: Column) -> Column:
         return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     return cut(text, spans)
+
+
+def as_text(data: Column) -> Column:
+    """UTF-8 bytes as a string, without characters that lost some of their bytes."""
+
+    @F.pandas_udf("string")
+    def decoded(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
+
+    return decoded(data)
