@@ -20,6 +20,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; ``folder`` defaults to ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
+_MARKS = ".,;:!?"
+
 
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
@@ -28,7 +30,7 @@ class WordEncoder:
     a full table is emptied and filled again.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -41,6 +43,19 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast([before + w for w in words], add_special_tokens=False)
         table.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found))
 
+    def _learn_later(self, words: set[str]) -> None:
+        """Words with a mark at the end are put together: no piece has a letter and what follows it."""
+        marked = {}
+        for word in words:
+            if word[-1] in _MARKS:
+                bare = word.rstrip(_MARKS)
+                if bare and bare[-1] < "\u0250" and bare[-1].isalnum():
+                    marked[word] = bare, word[len(bare):]
+        bare = words.difference(marked).union(b for b, _ in marked.values()).difference(self._later)
+        self._learn(self._later, list(bare), " ")
+        self._learn(self._first, list({m for _, m in marked.values()} - self._first.keys()), "")
+        self._later.update((w, self._later[b] + self._first[m]) for w, (b, m) in marked.items())
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without special tokens around it."""
         if len(self._first) + len(self._later) > self.most_words:
@@ -56,7 +71,7 @@ class WordEncoder:
                     parts[i] = found[:1] + [w[1:] for w in found[1:]]
                     new.update(parts[i][1:])
             new = {w for w in new - odd if w not in self._later}
-        self._learn(self._later, list(new), " ")
+        self._learn_later(new)
         self._learn(self._first, list({p[0] for p in parts if p} - self._first.keys()), "")
         later = self._later.__getitem__
         return [self._first[p[0]] + b"".join(map(later, p[1:])) if p else b"" for p in parts]
