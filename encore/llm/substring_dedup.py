@@ -41,6 +41,26 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _periodic(data: np.ndarray, longest: int = 24) -> np.ndarray:
+    """Which grams repeat within themselves after at most ``longest`` bytes, as in "la la la".
+
+    Such grams recur at every turn of the repetition.  They are anchors only
+    where a window has no others, or repetitive texts would be full of anchors.
+    """
+    out = np.zeros(len(data) - GRAM + 1, bool)
+    for period in range(1, longest + 1):
+        same, span, whole = data[period:] == data[:-period], 1, GRAM - period
+        if not same.any():
+            continue
+        while 2 * span <= whole:
+            same = same[:-span] & same[span:]
+            span *= 2
+        if span < whole:
+            same = same[:span - whole] & same[whole - span:]
+        out |= same[:len(out)]
+    return out
+
+
 def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, place, gram hash and segment hash of every anchor."""
     n, offsets = len(texts.data), texts.offsets
@@ -50,7 +70,8 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
         return none, none, none, none
     hashed, at = RangeHash(texts.data), np.arange(n - GRAM + 1)
     # Hash above place: the least of a window is its leftmost gram with the least hash.
-    least = (hashed(at, at + GRAM) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    least = (hashed(at, at + GRAM) >> np.uint64(1) & np.uint64(0x7FFFFFFF00000000)) | at.astype(np.uint64)
+    least |= _periodic(texts.data).astype(np.uint64) << np.uint64(63)
     span, window = 1, length - GRAM + 1
     while 2 * span <= window:
         least = np.minimum(least[:-span], least[span:])
@@ -180,7 +201,7 @@ def _repeats_by_counting(segments: DataFrame, length: int) -> DataFrame:
         *TEXT, "lo", (F.col("lo") + length).alias("hi"))
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, most_segments: int = 4000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, most_segments: int = 1500) -> DataFrame:
     """The spans [lo, hi) to remove from each distinct text of ``docs``, overlapping and in any order.
 
     ``docs`` has doc_id, text and the text's hashes.  ``most_segments`` is how
@@ -205,7 +226,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, most_segments: int = 4000
                   .unionByName(_repeats_by_counting(segments.filter(~few), length)))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, most_segments: int = 4000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, most_segments: int = 1500) -> DataFrame:
     """``docs`` (doc_id, text and any others) with ``result``, what is left of each text.
 
     ``result`` holds ``kept`` (the bytes left, joined), ``n_bytes``,

@@ -45,7 +45,12 @@ def _sorted_directly(words: np.ndarray, places: np.ndarray, depth: int) -> np.nd
             break
         own, group = order[tied], np.cumsum(new[tied])
         key = words[own + at].astype(np.uint64)
-        if (key[1:] != key[:-1])[group[1:] == group[:-1]].any():
+        differ = group[1:][(key[1:] != key[:-1]) & (group[1:] == group[:-1])]
+        if len(differ):
+            torn = np.zeros(group[-1] + 1, bool)
+            torn[differ] = True
+            torn = torn[group]
+            tied, own, group, key = tied[torn], own[torn], group[torn], key[torn]
             by = np.lexsort((key, group))
             order[tied], key = own[by], key[by]
             new[tied[1:]] |= key[1:] != key[:-1]

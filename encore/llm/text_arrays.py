@@ -30,7 +30,7 @@ class Texts(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(column: pa.Array, most_bytes: int = 1 << 21) -> Iterator[Texts]:
+def slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[Texts]:
     """The texts of a string or binary column, null as empty, about ``most_bytes`` at a time.
 
     A longer text is a slice of its own.
@@ -72,7 +72,7 @@ class RangeHash:
     """Hashes of any byte ranges of ``data``, after one pass over it."""
 
     def __init__(self, data: np.ndarray):
-        self._up, self._down = _powers(max(21, len(data).bit_length()))
+        self._up, self._down = _powers(max(20, len(data).bit_length()))
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTES[data] * self._up[:len(data)], out=self._sums[1:])
 
@@ -109,6 +109,6 @@ def shingles(texts: Texts, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     starts = place <= count[doc] - length
     padded, total = np.concatenate([word, np.zeros(size, np.uint64)]), np.zeros(len(doc), np.uint64)
     for k in range(size):
-        own = padded[k:k + len(doc)] * _powers(21)[0][k + 1]
+        own = padded[k:k + len(doc)] * _powers(20)[0][k + 1]
         total += np.where(k < length, own, np.uint64(0))
     return doc[starts], mix(total[starts] + length[starts].astype(np.uint64))
