@@ -7,7 +7,7 @@ only when its validator returns no row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import SEQ, epoch_ms_to_timestamp, int32, parse_int32, seq_cols, time_parts
@@ -31,16 +31,15 @@ def _outside_int32(c):
 def mark_song_repeats(song_feed: DataFrame) -> DataFrame:
     """The song feed with ``_repeated``: a record after the first (by input order) of its song id.
 
-    The first position of each id comes from an aggregation; only copies of
-    one record at one position share a window partition.
+    The first position of each id comes from an aggregation, so an id with many
+    records costs one joined row each; records without an id stay out of the
+    join.  No two records of a feed share a position.
     """
-    first = (song_feed.filter(F.col("song_id").isNotNull()).groupBy("song_id")
-             .agg(F.min(F.struct(*seq_cols())).alias("_first")))
-    copy_no = F.row_number().over(Window.partitionBy("song_id", *SEQ).orderBy(*SEQ))
-    marked = song_feed.join(first, "song_id", "left").withColumn("_copy", copy_no)
+    named = song_feed.filter(F.col("song_id").isNotNull())
+    first = named.groupBy("song_id").agg(F.min(F.struct(*seq_cols())).alias("_first"))
     at_first = (F.col("_first.file_path") == F.col("file_path")) & (F.col("_first.line_no") == F.col("line_no"))
-    repeated = F.col("song_id").isNotNull() & (~at_first | (F.col("_copy") > 1))
-    return marked.withColumn("_repeated", repeated).select(*song_feed.columns, "_repeated")
+    marked = named.join(first, "song_id").select(*song_feed.columns, (~at_first).alias("_repeated"))
+    return marked.unionByName(song_feed.filter(F.col("song_id").isNull()).withColumn("_repeated", F.lit(False)))
 
 
 def song_id_repeats(song_feed: DataFrame) -> DataFrame:

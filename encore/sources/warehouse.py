@@ -61,9 +61,13 @@ class Warehouse:
         return self._state().get("meta", {})
 
     def _state(self) -> dict:
+        return self._read()[1]
+
+    def _read(self) -> tuple[int, dict]:
+        """The newest version and what it holds; version 0 is a warehouse without tables."""
         versions = self._versions()
         if not versions:
-            return {}
+            return 0, {}
         stream = self._fs.open(self._Path(f"{self.root}/_manifest/{versions[-1]:08d}.json"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -75,17 +79,31 @@ class Warehouse:
                 line = reader.readLine()
         finally:
             stream.close()
-        return json.loads("\n".join(lines))
+        return versions[-1], json.loads("\n".join(lines))
 
-    def _commit(self, tables: dict, meta: dict | None = None) -> None:
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        state = {"tables": tables, "meta": {**self.meta(), **(meta or {})}}
-        out = self._fs.create(self._Path(f"{self.root}/_manifest/{nxt:08d}.json"), False)
+    def _commit(self, seen: int, tables: dict, meta: dict) -> None:
+        """Make ``tables`` and ``meta`` current, if ``seen`` still is the newest version.
+
+        The manifest is complete before it gets its name, so a stop in between
+        leaves nothing that a reader looks at.  A writer that worked from an
+        older version fails and changes nothing.
+        """
+        jvm, gateway = self.spark.sparkContext._jvm, self.spark.sparkContext._gateway
+        draft = self._Path(f"{self.root}/_manifest/.{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
-            out.write(bytearray(json.dumps(state, sort_keys=True).encode("utf-8")))
+            out.write(bytearray(json.dumps({"tables": tables, "meta": meta}, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
+        target = self._Path(f"{self.root}/_manifest/{seen + 1:08d}.json")
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            self._fs.getUri(), self.spark.sparkContext._jsc.hadoopConfiguration())
+        without_overwriting = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(draft, target, without_overwriting)
+        except Exception as error:
+            self._fs.delete(draft, False)
+            raise RuntimeError(f"another writer published version {seen + 1} of {self.root} first") from error
 
     # --- tables -------------------------------------------------------------
     def exists(self, name: str) -> bool:
@@ -124,13 +142,14 @@ class Warehouse:
         ``replace`` frames become the whole table; ``append`` frames are added
         to the table's existing rows; ``meta`` values are recorded with them.
         """
-        current = self.manifest()
+        seen, state = self._read()
+        current = state.get("tables", {})
         nxt = dict(current)
         for name, df in (replace or {}).items():
             nxt[name] = [self._write(name, df)]
         for name, df in (append or {}).items():
             nxt[name] = list(current.get(name, [])) + [self._write(name, df)]
-        self._commit(nxt, meta)
+        self._commit(seen, nxt, {**state.get("meta", {}), **(meta or {})})
 
     # --- partition-wise replacement ---------------------------------------------------------
     def parts(self, name: str) -> dict:
@@ -152,6 +171,8 @@ class Warehouse:
         Only the partitions present in ``df`` are written, so an update that
         touches a few hours or buckets costs those, not the whole table.
         """
+        seen, state = self._read()
+        meta = state.get("meta", {})
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         df.withColumn("_part", df[part_col].cast("long")).write.mode("errorifexists") \
             .partitionBy("_part").parquet(folder)
@@ -162,23 +183,25 @@ class Warehouse:
                 child = status.getPath().getName()
                 if status.isDirectory() and child.startswith("_part="):
                     written[child[len("_part="):]] = f"{folder}/{child}"
-        parts = {**self.parts(name), **written}
-        self._commit({**self.manifest(), name: sorted(parts.values())}, {f"{name}.parts": parts})
+        parts = {**meta.get(f"{name}.parts", {}), **written}
+        self._commit(seen, {**state.get("tables", {}), name: sorted(parts.values())}, {**meta, f"{name}.parts": parts})
 
     def create_tables(self, names=None) -> None:
         """Create the missing tables, empty (an empty table has no folder yet)."""
-        current = self.manifest()
+        seen, state = self._read()
+        current = state.get("tables", {})
         missing = [n for n in (names or schemas.TABLES) if n not in current]
         if missing:
-            self._commit({**current, **{n: [] for n in missing}})
+            self._commit(seen, {**current, **{n: [] for n in missing}}, state.get("meta", {}))
 
     def drop_tables(self, names=None) -> None:
         """Drop the given (default: all) tables, the fact table first."""
-        current = self.manifest()
+        seen, state = self._read()
+        current = state.get("tables", {})
         order = ["songplays", "users", "songs", "artists", "time"]
         drop = [n for n in order if n in (names or order)]
-        meta = {"songplays_max_id": None} if "songplays" in drop else None
-        self._commit({k: v for k, v in current.items() if k not in drop}, meta)
+        meta = {"songplays_max_id": None} if "songplays" in drop else {}
+        self._commit(seen, {k: v for k, v in current.items() if k not in drop}, {**state.get("meta", {}), **meta})
 
     def reset(self) -> None:
         """Drop every table and recreate the five tables empty."""
@@ -190,8 +213,10 @@ class Warehouse:
 
         They are only ever read: later loads write their results elsewhere.
         """
-        meta = {"songplays_max_id": None} if "songplays" in folders else None
-        self._commit({**self.manifest(), **{name: [path] for name, path in folders.items()}}, meta)
+        seen, state = self._read()
+        meta = {"songplays_max_id": None} if "songplays" in folders else {}
+        self._commit(seen, {**state.get("tables", {}), **{name: [path] for name, path in folders.items()}},
+                     {**state.get("meta", {}), **meta})
 
     def greatest_fact_id(self) -> int:
         """The greatest ``songplay_id`` stored (0 when none).

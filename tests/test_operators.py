@@ -150,3 +150,10 @@ def test_sized_conf_scales_partitions_with_the_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert int(mid["spark.sql.shuffle.partitions"]) == 2**40 // (256 * 2**20)
     assert big["spark.sql.shuffle.partitions"] == "100000"
+
+
+def test_components_of_a_long_chain_in_an_unlucky_order(spark):
+    order = [0, *range(399, 0, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    found = connected_components(spark.range(400).withColumnRenamed("id", "node"), edges)
+    assert {r.component for r in found.collect()} == {0}

@@ -116,12 +116,26 @@ def test_replace_parts_rewrites_only_the_given_partitions(spark, scratch):
     assert wh.read_parts("t", [7], schema).count() == 0
 
 
-def test_a_stale_writer_cannot_overwrite_a_newer_manifest(spark, scratch):
+def test_the_later_of_two_overlapping_writers_fails(spark, scratch):
     first, second = Warehouse(spark, scratch), Warehouse(spark, scratch)
-    first.create_tables(["songs"])
-    stale = second._versions()
-    first.create_tables(["time"])
-    second._versions = lambda: stale
-    with pytest.raises(Exception):
-        second.create_tables(["users"])
+    songs = spark.createDataFrame([("S1", "a", "A1", 2000, 1.0)], "song_id string, title string, artist_id string, "
+                                                                  "year int, duration double")
+    write = second._write
+
+    def overtaken(name, df):  # the first writer publishes while the second one still writes
+        first.publish(replace={"songs": songs})
+        return write(name, df)
+
+    second._write = overtaken
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.publish(replace={"songs": songs.limit(0)})
+    assert Warehouse(spark, scratch).table("songs").count() == 1
+
+
+def test_a_draft_left_by_a_stopped_writer_is_ignored(spark, scratch):
+    Warehouse(spark, scratch).create_tables(["songs"])
+    with open(f"{scratch}/_manifest/.stopped.draft", "w"):
+        pass
+    assert set(Warehouse(spark, scratch).manifest()) == {"songs"}
+    Warehouse(spark, scratch).create_tables(["time"])
     assert set(Warehouse(spark, scratch).manifest()) == {"songs", "time"}
