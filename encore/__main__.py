@@ -5,7 +5,8 @@
 ``FOLDER`` holds the job's input tables (``<table>.parquet``).  The result is
 written as Parquet to ``--output`` (the folder must not exist yet) or, without
 it, its first ``--show`` rows are printed.  ``--set`` passes a job parameter,
-such as ``mode=insert`` or ``warehouse=/path``.
+such as ``mode=insert`` or ``warehouse=/path``.  The exit code is 1 if a load
+refused a feed.
 """
 
 from __future__ import annotations
@@ -54,12 +55,13 @@ def main(argv: list[str] | None = None) -> int:
         # Settings given explicitly (for example with --conf) win.
         if not explicit.contains(key):
             spark.conf.set(key, value)
+    jobs.refusals.clear()
     result = known[args.job](spark, args.folder, **dict(_param(p) for p in args.set))
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    return 0
+    return 1 if jobs.refusals else 0
 
 
 if __name__ == "__main__":

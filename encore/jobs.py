@@ -272,11 +272,17 @@ def _adopt_stored(wh: Warehouse, folder: str, names) -> None:
     wh.adopt({n: table_path(folder, f"stored_{n}") for n in names})
 
 
+#: Feeds that loads of this process refused, for callers that only see the returned rows.
+refusals: list[str] = []
+
+
 def _reported(run) -> DataFrame:
     """Run a load; a refused feed is reported in the returned rows instead of raised."""
     try:
         return run()
     except loads.LoadRefused as refused:
+        log.error("%s", refused)
+        refusals.extend(refused.feeds)
         return refused.report
 
 
@@ -389,6 +395,20 @@ def etl_bulk_from_files(spark: SparkSession, folder: str, warehouse: str | None
     return _reported(lambda: loads.etl_bulk(spark, wh, song_feed, log_feed))
 
 
+def load_feed_folders(spark: SparkSession, folder: str, songs: str = "song_data", logs: str = "log_data",
+                      warehouse: str | None = None) -> DataFrame:
+    """Bulk load from the raw files of two feed folders under ``folder``; returns the stored facts.
+
+    A malformed or mistyped line fails the job before anything is written.
+    """
+    root = folder.rstrip("/")
+    song_feed = json_lines.read_feed(spark, f"{root}/{songs}", schemas.SONG_RECORD)
+    log_feed = json_lines.read_feed(spark, f"{root}/{logs}", schemas.LOG_RECORD)
+    wh = _warehouse(spark, warehouse)
+    _reported(lambda: loads.etl_bulk(spark, wh, song_feed, log_feed))
+    return wh.table("songplays")
+
+
 def resume_log_load(spark: SparkSession, folder: str, warehouse: str | None = None,
                     files_per_batch: int = 64, stop_after: int | None = None) -> DataFrame:
     """File-by-file insert load of the log onto the stored tables, resumable; returns songplays."""

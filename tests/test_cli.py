@@ -20,3 +20,8 @@ def test_runs_a_job_and_writes_its_result(spark, sf001, scratch):
 def test_passes_job_parameters(spark, sf001, capsys):
     assert main(["validate_song_feed", sf001, "--set", "mode=insert", "--show", "3"]) == 0
     assert "rule" in capsys.readouterr().out
+
+
+def test_a_refused_load_exits_with_an_error(spark, sf001):
+    assert main(["load_song_feed", sf001]) == 1
+    assert main(["build_songs", sf001, "--show", "1"]) == 0
