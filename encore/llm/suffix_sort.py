@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from encore.llm.text_arrays import BASE, mix
+
 
 def _smaller_than_next(data: np.ndarray) -> np.ndarray:
     """Which suffixes are smaller than the one after them; the last one counts as such."""
@@ -24,43 +26,61 @@ def _smaller_than_next(data: np.ndarray) -> np.ndarray:
     return rises
 
 
-def _words(data: np.ndarray, depth: int) -> np.ndarray:
-    """The 8 bytes from each place on as one number, past the end zeros."""
-    padded = np.concatenate([data, np.zeros(depth + 16, np.uint8)])
-    return np.ndarray(len(data) + depth + 8, ">u8", padded, strides=(1,))
+def _blocks(data: np.ndarray, depth: int) -> list[tuple[int, np.ndarray]]:
+    """Spans of 8, 16, 32 and more bytes, each with a number for the bytes from every place on.
+
+    Past the end come zeros.  For 8 bytes the number keeps their order; longer
+    spans have hashes.
+    """
+    most = 8
+    while 2 * most <= depth:
+        most *= 2
+    padded = np.concatenate([data, np.zeros(depth + most + 8, np.uint8)])
+    block = np.ndarray(len(padded) - 7, ">u8", padded, strides=(1,)).astype(np.uint64)
+    out = [(8, block)]
+    while out[-1][0] < most:
+        span = out[-1][0]
+        block = mix(block[:-span] * BASE + block[span:])
+        out.append((2 * span, block))
+    return out
+
 
+def _sorted_directly(blocks: list[tuple[int, np.ndarray]], places: np.ndarray, depth: int) -> np.ndarray:
+    """``places`` in the order of the ``depth`` bytes from there on.
 
-def _sorted_directly(words: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-    """``places`` in the order of the ``depth`` bytes from there on, eight at a time."""
-    order = places[np.argsort(words[places].astype(np.uint64), kind="stable")]
-    first = words[order].astype(np.uint64)
+    Suffixes that are still tied skip all bytes that their whole group shares.
+    """
+    words = blocks[0][1]
+    order = places[np.argsort(words[places], kind="stable")]
+    first = words[order]
     new = np.ones(len(order), bool)
     new[1:] = first[1:] != first[:-1]
-    for at in range(8, depth, 8):
-        # Only what is tied with a neighbour is looked at again.
-        tied = ~new
-        tied[:-1] |= ~new[1:]
-        tied = np.flatnonzero(tied)
+    tied, shared = np.arange(len(order)), np.full(len(order), 8)
+    while True:
+        alone = new[tied]
+        alone[:-1] &= new[tied[1:]]
+        tied, shared = tied[~alone], shared[~alone]
         if not len(tied):
-            break
-        own, group = order[tied], np.cumsum(new[tied])
-        key = words[own + at].astype(np.uint64)
-        differ = group[1:][(key[1:] != key[:-1]) & (group[1:] == group[:-1])]
-        if len(differ):
-            torn = np.zeros(group[-1] + 1, bool)
-            torn[differ] = True
-            torn = torn[group]
-            tied, own, group, key = tied[torn], own[torn], group[torn], key[torn]
-            by = np.lexsort((key, group))
-            order[tied], key = own[by], key[by]
-            new[tied[1:]] |= key[1:] != key[:-1]
-    return order
+            return order
+        own, start = order[tied], np.flatnonzero(new[tied])
+        size = np.diff(start, append=len(tied))
+        for span, block in reversed(blocks):
+            number = block[own + shared]
+            same = np.logical_and.reduceat(number == np.repeat(number[start], size), start)
+            shared += np.repeat(np.where(same & (shared[start] + span <= depth), span, 0), size)
+        going = shared + 8 <= depth
+        tied, own, shared, group = tied[going], own[going], shared[going], np.repeat(start, size)[going]
+        key = words[own + shared]
+        by = np.lexsort((key, group))
+        order[tied], key = own[by], key[by]
+        new[tied[1:]] |= key[1:] != key[:-1]
+        shared += 8
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """All places of ``data`` in the order of the ``depth`` bytes that follow; ties in any order."""
-    rises = _smaller_than_next(data)
-    direct = _sorted_directly(_words(data, depth), np.flatnonzero(rises), depth)
+    rises, whole = _smaller_than_next(data), -(-depth // 8) * 8
+    direct = _sorted_directly(_blocks(data, whole), np.flatnonzero(rises), whole)
     direct = np.split(direct, np.searchsorted(data[direct], np.arange(1, 256)))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     out = []
@@ -87,12 +107,11 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
-    """Bytes that each place of ``order`` has in common with the one before it, in steps of 8 up to ``depth``."""
-    words, shared = _words(data, depth), np.zeros(len(order), np.int64)
-    going = np.arange(1, len(order))
-    for at in range(0, depth, 8):
-        going = going[words[order[going] + at] == words[order[going - 1] + at]]
-        if not len(going):
-            break
-        shared[going] = at + 8
-    return shared
+    """Bytes that each place of ``order`` has in common with the one before it, up to ``depth``."""
+    blocks, shared = _blocks(data, depth + 8), np.zeros(len(order), np.int64)
+    here, before, own = order[1:], order[:-1], shared[1:]
+    for span, block in reversed(blocks):
+        own += span * ((own + span <= depth) & (block[here + own] == block[before + own]))
+    differ = blocks[0][1][here + own] ^ blocks[0][1][before + own]
+    own += np.sum([differ >> np.uint64(64 - 8 * k) == 0 for k in range(1, 8)], axis=0)
+    return np.minimum(shared, depth)

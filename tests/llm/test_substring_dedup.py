@@ -23,7 +23,7 @@ def test_suffix_array_and_prefixes(seed):
     for k in range(1, len(order)):
         a, b = data[order[k - 1]:], data[order[k]:]
         same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-        assert shared[k] == min(64, same // 8 * 8)
+        assert shared[k] == min(64, same)
 
 
 def plain(texts, length=400):
