@@ -7,6 +7,8 @@ together would move ``length`` bytes for every byte of text, so:
 1. Every window of ``length`` bytes has an anchor: of its 64-byte grams the one
    with the least hash.  Equal windows have equal anchors, at the same place.
    About one place in 170 is an anchor, and most occur once: no repeat there.
+   A window that equals one a few bytes before it ("la la la") goes at once,
+   and only the first of such a row of equals gets an anchor.
 2. The segment of an anchor is all that windows with it can cover.  Where the
    whole segment occurs twice, it goes.
 3. The different segments of one anchor (the edges of repeats) meet in a task.
@@ -41,44 +43,77 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _periodic(data: np.ndarray, longest: int = 24) -> np.ndarray:
-    """Which grams repeat within themselves after at most ``longest`` bytes, as in "la la la".
-
-    Such grams recur at every turn of the repetition.  They are anchors only
-    where a window has no others, or repetitive texts would be full of anchors.
+def _turns(data: np.ndarray, offsets: np.ndarray, period: int, least: int) -> Iterator[tuple[int, int]]:
+    """Every run of at least ``least`` bytes that each equal the one ``period`` on in the same text."""
+    step = max(1, least // 4)
+    same = data[:-period:step] == data[period::step]  # a long run has at least four of these places in a row
+    if len(same) < 4:
+        return
+    marks = np.concatenate([[False], same[:-3] & same[1:-2] & same[2:-1] & same[3:], [False]])
+    edges = np.flatnonzero(marks[1:] != marks[:-1])
+    for first, last in zip((edges[::2] * step).tolist(), ((edges[1::2] + 2) * step).tolist()):
+        while first and data[first - 1] == data[first - 1 + period]:
+            first -= 1
+        while last + period < len(data) and data[last] == data[last + period]:
+            last += 1
+        differ = np.flatnonzero(data[first:last] != data[first + period:last + period]) + first
+        texts = offsets[np.searchsorted(offsets, first, "right"):np.searchsorted(offsets, last + period)]
+        # A run ends where bytes differ, or where the later byte is in another text.
+        ends = sorted([*zip(differ.tolist(), (differ + 1).tolist()), *zip((texts - period).tolist(), texts.tolist()),
+                       (last, last)])
+        for end, following in ends:
+            if end - first >= least:
+                yield first, end
+            first = max(first, following)
+
+
+def _repetitions(texts: Texts, length: int, longest: int = 24) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Finds what repeats within itself after at most ``longest`` bytes, as in "la la la".
+
+    Three marks for every byte: whether the gram from there on repeats so (it
+    recurs at every turn, so it is an anchor only where a window has no others);
+    whether the window from there on equals one up to ``longest`` bytes before
+    it in its text; and whether such a window or its equal covers the byte.
     """
-    out = np.zeros(len(data) - GRAM + 1, bool)
+    data, offsets = texts.data, texts.offsets
+    grams, windows, covered = (np.zeros(len(data), bool) for _ in range(3))
     for period in range(1, longest + 1):
-        same, span, whole = data[period:] == data[:-period], 1, GRAM - period
-        if not same.any():
-            continue
-        while 2 * span <= whole:
-            same = same[:-span] & same[span:]
-            span *= 2
-        if span < whole:
-            same = same[:span - whole] & same[whole - span:]
-        out |= same[:len(out)]
-    return out
-
-
-def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, place, gram hash and segment hash of every anchor."""
+        for lo, hi in _turns(data, offsets, period, GRAM - period):
+            grams[lo:hi + period - GRAM + 1] = True
+            if hi - lo >= length:
+                windows[lo + period:hi + period - length + 1] = True
+                covered[lo:hi + period] = True
+    return grams, windows, covered
+
+
+def _runs(marks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, start and end of every run of marked bytes."""
+    before, after = (np.concatenate(x) for x in (([False], marks[:-1]), (marks[1:], [False])))
+    before[offsets[:-1][offsets[:-1] < len(marks)]] = False
+    after[offsets[1:][offsets[1:] > 0] - 1] = False
+    start, end = np.flatnonzero(marks & ~before), np.flatnonzero(marks & ~after) + 1
+    doc = np.searchsorted(offsets, start, "right") - 1
+    return doc, start - offsets[doc], end - offsets[doc]
+
+
+def _anchors(texts: Texts, length: int, periodic: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text number, place, gram hash and segment hash of every anchor of the windows that aren't ``known``."""
     n, offsets = len(texts.data), texts.offsets
     starts = n - length + 1
     none = np.zeros(0, np.int64)
     if starts <= 0:
         return none, none, none, none
-    hashed, at = RangeHash(texts.data), np.arange(n - GRAM + 1)
+    hashed, at = RangeHash(texts.data), np.arange(n - GRAM + 1, dtype=np.uint64)
     # Hash above place: the least of a window is its leftmost gram with the least hash.
-    least = (hashed(at, at + GRAM) >> np.uint64(1) & np.uint64(0x7FFFFFFF00000000)) | at.astype(np.uint64)
-    least |= _periodic(texts.data).astype(np.uint64) << np.uint64(63)
+    least = (hashed.windows(GRAM) >> np.uint64(1) & np.uint64(0x7FFFFFFF00000000)) | at
+    least |= periodic[:len(at)].astype(np.uint64) << np.uint64(63)
     span, window = 1, length - GRAM + 1
     while 2 * span <= window:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     least = np.minimum(least[:starts], least[window - span:window - span + starts])
-    doc = np.searchsorted(offsets, np.arange(starts), "right") - 1
-    inside = np.arange(starts) + length <= offsets[doc + 1]
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:starts]
+    inside = (np.arange(starts) + length <= offsets[doc + 1]) & ~known[:starts]
     place, doc = (least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64), doc[inside]
     new = np.ones(len(place), bool)
     new[1:] = place[1:] != place[:-1]
@@ -88,25 +123,28 @@ def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _anchored(docs: DataFrame, length: int) -> DataFrame:
-    """Each distinct text: how often it occurs, one of its ids, and its anchors."""
+    """Each distinct text: how often it occurs, one of its ids, its anchors and the spans that repeat within themselves."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch["text"]):
                 n = len(texts.offsets) - 1
-                doc, *columns = _anchors(texts, length)
-                cuts = np.searchsorted(doc, np.arange(n + 1)).astype(np.int32)
+                periodic, known, covered = _repetitions(texts, length)
+                lists = []
+                for doc, *columns in (_anchors(texts, length, periodic, known), _runs(covered, texts.offsets)):
+                    cuts = np.searchsorted(doc, np.arange(n + 1)).astype(np.int32)
+                    lists += [pa.ListArray.from_arrays(cuts, c) for c in columns]
                 yield pa.RecordBatch.from_arrays(
                     [*(batch[c].slice(texts.first, n) for c in (*TEXT, "doc_id")), pa.array(np.diff(texts.offsets)),
-                     *(pa.ListArray.from_arrays(cuts, c) for c in columns)],
-                    names=[*TEXT, "doc_id", "n_bytes", "at", "gram", "segment"])
+                     *lists], names=[*TEXT, "doc_id", "n_bytes", "at", "gram", "segment", "lo", "hi"])
 
-    lists = "at array<long>, gram array<long>, segment array<long>"
+    lists = ", ".join(f"{c} array<long>" for c in ("at", "gram", "segment", "lo", "hi"))
     found = docs.select(*TEXT, "doc_id", "text").mapInArrow(
         find, f"text_a long, text_b long, doc_id long, n_bytes long, {lists}")
     return found.groupBy(*TEXT).agg(
         F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("doc_id"), F.first("n_bytes").alias("n_bytes"),
-        F.first(F.arrays_zip("at", "gram", "segment")).alias("anchors"))
+        F.first(F.arrays_zip("at", "gram", "segment")).alias("anchors"),
+        F.first(F.arrays_zip("lo", "hi")).alias("turning"))
 
 
 def _segments(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -222,7 +260,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, most_segments: int = 1500
     few = F.col("members") <= most_segments
     copies = texts.filter((F.col("copies") > 1) & (F.col("n_bytes") >= length)).select(
         *TEXT, F.lit(0).cast("long").alias("lo"), F.col("n_bytes").alias("hi"))
-    return (copies.unionByName(whole).unionByName(_repeats_by_sorting(segments.filter(few), length))
+    turning = texts.select(*TEXT, F.explode("turning").alias("s")).select(*TEXT, "s.*")
+    return (copies.unionByName(turning).unionByName(whole).unionByName(_repeats_by_sorting(segments.filter(few), length))
                   .unionByName(_repeats_by_counting(segments.filter(~few), length)))
 
 

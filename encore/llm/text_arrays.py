@@ -79,6 +79,11 @@ class RangeHash:
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._down[start] + (end - start).astype(np.uint64))
 
+    def windows(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from every place on that has as many."""
+        sums = self._sums[size:] - self._sums[:-size]
+        return mix(sums * self._down[:len(sums)] + np.uint64(size))
+
 
 def words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, start and end of every word; ASCII white space parts words."""
