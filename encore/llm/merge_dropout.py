@@ -6,8 +6,9 @@ comes out in different pieces in different places, as a model should see it.
 What is skipped depends on hashed keys alone: the same seed gives the same ids
 on any cluster, and again after a lost executor.
 
-Pieces never reach across the start of a word, so a word is encoded once for
-each of a number of variants, and every place picks its variant by hash.
+Pieces never reach across the start of a word.  Every occurrence of a word draws
+its own merges; which of all possible ones it skips settles its pieces, so
+occurrences that skip the same are encoded once.
 """
 
 from __future__ import annotations
@@ -27,12 +28,18 @@ from encore.llm.text_arrays import mix
 SPACE = "▁"  # stands for a space in the vocabulary
 _OWN_SPACE = "\udc81"  # that very character in a text; no piece has it, so it is kept as bytes
 _UNKNOWN = 1 << 24
+_BITS = 46  # merges of a word that are told apart by bits; 17 more bits number the words
 _WORDS = re.compile(r" *[^ ]+| +")
 
 
-def _draw(key, start, end):
-    """A 32-bit number for the candidate merge of a stretch of a word; also for arrays."""
-    drawn = (key ^ (start * 0x9E3779B1 + end * 0x85EBCA77 & 0xFFFFFFFF)) * 0x2C1B3C6D & 0xFFFFFFFF
+def _stretch(start, end):
+    """A 32-bit number that names a stretch of a word; also for arrays."""
+    return start * 0x9E3779B1 + end * 0x85EBCA77 & 0xFFFFFFFF
+
+
+def _draw(key, stretch):
+    """A 32-bit number for the candidate merge of a stretch; also for arrays."""
+    drawn = (key ^ stretch) * 0x2C1B3C6D & 0xFFFFFFFF
     return (drawn ^ drawn >> 15) * 0x297A2D39 & 0xFFFFFFFF
 
 
@@ -64,6 +71,15 @@ class Vocabulary:
         self._by_rank = np.array(sorted(self.ids.values(), key=lambda i: -model.get_score(i)), np.int64)
         self._ranks = np.full(len(size), -1)
         self._ranks[self._by_rank] = np.arange(len(self._by_rank))
+        self._longest = max(map(len, self.ids))
+
+    def merges(self, word: str) -> bytes | None:
+        """The stretches of a word that are pieces, as 32-bit numbers; None if they are too many to tell apart by bits."""
+        if len(word) > 40:
+            return None
+        found = [_stretch(a, b) for a in range(len(word) - 1)
+                 for b in range(a + 2, min(len(word), a + self._longest) + 1) if word[a:b] in self.ids]
+        return np.array(found, np.uint32).tobytes() if len(found) <= _BITS else None
 
     def encode_word(self, word: str, key: int, dropout: float) -> list[int]:
         """The ids of one word of any length; ``key`` decides which merges are skipped."""
@@ -73,7 +89,7 @@ class Vocabulary:
         def propose(left: int, right: int) -> None:
             merged = pieces[left] + pieces[right]
             score = self.scores.get(merged)
-            if score is not None and _draw(key, left, left + len(merged)) >= dropout * (1 << 32):
+            if score is not None and _draw(key, _stretch(left, left + len(merged))) >= dropout * (1 << 32):
                 heappush(agenda, (score, left, right, merged))
 
         for i in range(len(word) - 1):
@@ -122,7 +138,8 @@ class Vocabulary:
             at = at[inside]
             pair = ids[at] << 32 | ids[at + 1]
             found = np.minimum(np.searchsorted(self._pairs, pair), len(self._pairs) - 1)
-            good = (self._pairs[found] == pair) & (_draw(keys[word[at]], start[at], end[at + 1]) >= dropout * (1 << 32))
+            drawn = _draw(keys[word[at]], _stretch(start[at], end[at + 1]))
+            good = (self._pairs[found] == pair) & (drawn >= dropout * (1 << 32))
             rank[inside] = np.where(good, self._ranks[self._merged[found]], none)
             return rank
 
@@ -169,50 +186,74 @@ class Vocabulary:
         return b"".join(map(self.parts.__getitem__, ids.tolist()))[1:].decode()
 
 
+def _marked(word: str) -> str:
+    """A word as the vocabulary writes it."""
+    return word.replace(SPACE, _OWN_SPACE).replace(" ", SPACE)
+
+
 class DropoutEncoder:
-    """Encodes texts with merge dropout; keeps the ids of up to ``most_words`` words at a time."""
+    """Encodes texts with merge dropout; keeps the possible merges of up to about ``most_words`` words."""
 
-    def __init__(self, path: str, seed: int, dropout: float, variants: int, most_words: int = 1_000_000):
+    def __init__(self, path: str, seed: int, dropout: float, most_words: int = 1_000_000):
         self.vocabulary = Vocabulary(path)
         self.seed, self.dropout, self.most_words = seed, dropout, most_words
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants if dropout else 1)]
-
-    def _learn(self, new: set[tuple[int, str]]) -> None:
-        new = list(new)
-        own = [w.replace(SPACE, _OWN_SPACE).replace(" ", SPACE) for _, w in new]
-        keys = np.array([zlib.crc32(w.encode(), self.seed * 0x10001 + v & 0xFFFFFFFF) for v, w in new], np.int64)
-        for (variant, word), ids in zip(new, self.vocabulary.encode_words(own, keys, self.dropout)):
-            self.known[variant][word] = ids
+        self.merges: dict[str, bytes | None] = {}
+
+    def _ways(self, words: list[str], keys: np.ndarray) -> np.ndarray:
+        """A number for each of up to 1 << 17 words; equal ones have the same word and skip the same merges."""
+        numbers: dict[str, int] = {}
+        word = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64)
+        if not self.dropout:
+            return word
+        if len(self.merges) > self.most_words:
+            self.merges.clear()
+        for w, n in zip(numbers, np.bincount(word).tolist()):
+            if n > 3 and w not in self.merges:  # a rare word is sooner encoded than searched for merges
+                self.merges[w] = self.vocabulary.merges(_marked(w))
+        merges = list(map(self.merges.get, numbers))
+        alone = np.array([m is None for m in merges])[word]
+        size = np.array([len(m or b"") // 4 for m in merges])
+        stretches, first = np.frombuffer(b"".join(filter(None, merges)), np.uint32), np.cumsum(size) - size
+        own = size[word]
+        before = np.cumsum(own) - own
+        at = np.arange(own.sum()) + np.repeat(first[word] - before, own)
+        skipped = np.flatnonzero(_draw(np.repeat(keys.astype(np.uint32), own), stretches[at]) < self.dropout * (1 << 32))
+        place = np.searchsorted(before + own, skipped, "right")
+        bits = np.bincount(place, np.ldexp(1.0, skipped - before[place]), len(words)).astype(np.int64)
+        return np.where(alone, -1 - np.arange(len(words)), word << _BITS | bits)
+
+    def _encode(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """The ids of each word, with merges drawn by its key."""
+        _, first, way = np.unique(self._ways(words, keys), return_index=True, return_inverse=True)
+        ids = self.vocabulary.encode_words([_marked(words[i]) for i in first.tolist()], keys[first], self.dropout)
+        return [ids[i] for i in way.tolist()]
 
     def encode(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
-        """The ids of each text; texts with other keys pick other variants of their words."""
-        if sum(map(len, self.known)) > self.most_words:
-            for table in self.known:
-                table.clear()
-        tables, places, found, new = self.known, [], [], set()
+        """The ids of each text; the text's key and a word's position decide which merges the word skips."""
+        words, drawn, ends, ids = [], [], [0], []
         for text, key in zip(texts, keys):
-            words = _WORDS.findall(" " + text) if text else []
-            draw = np.arange(len(words), dtype=np.uint64) + np.uint64((key ^ self.seed * 0x9E3779B97F4A7C15) & (1 << 64) - 1)
-            places.append(((mix(draw) % np.uint64(len(tables))).tolist(), words))
-            found.append([tables[v].get(w) for v, w in zip(*places[-1])])
-            if None in found[-1]:
-                new.update((v, w) for v, w, ids in zip(*places[-1], found[-1]) if ids is None)
-        self._learn(new)
-        return [np.frombuffer(b"".join([tables[v][w] for v, w in zip(*own)] if None in ids else ids), "<i4")
-                for own, ids in zip(places, found)]
+            own = _WORDS.findall(" " + text) if text else []
+            first = np.uint64((key ^ self.seed * 0x9E3779B97F4A7C15) & (1 << 64) - 1)
+            drawn.append((mix(np.arange(len(own), dtype=np.uint64) + first) >> np.uint64(32)).astype(np.int64))
+            words += own
+            ends.append(len(words))
+        drawn = np.concatenate(drawn)
+        for lo in range(0, len(words), 1 << 17):
+            ids += self._encode(words[lo:lo + (1 << 17)], drawn[lo:lo + (1 << 17)])
+        return [np.frombuffer(b"".join(ids[a:b]), "<i4") for a, b in zip(ends, ends[1:])]
 
 
 _encoders: dict[tuple, DropoutEncoder] = {}
 
 
-def segment(docs: DataFrame, model: str, seed: int = 1, dropout: float = 0.1, variants: int = 4) -> DataFrame:
+def segment(docs: DataFrame, model: str, seed: int = 1, dropout: float = 0.1) -> DataFrame:
     """doc_id, ids, n_tokens and ``lossless`` for every row of ``docs`` (doc_id, text).
 
     ``lossless`` says that the ids decode to the text.  A null text counts as
     empty and has no ids.  Rows with equal doc_id and text get equal ids.
     ``dropout`` 0 gives the model's own segmentation.
     """
-    settings = model, seed, dropout, variants
+    settings = model, seed, dropout
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if settings not in _encoders:
@@ -231,5 +272,6 @@ def segment(docs: DataFrame, model: str, seed: int = 1, dropout: float = 0.1, va
                     names=["doc_id", "ids", "n_tokens", "lossless"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("key")).mapInArrow(
+    text = F.col("text").cast("string")
+    return docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key")).mapInArrow(
         encode, f"doc_id {kind}, ids array<int>, n_tokens long, lossless boolean")

@@ -23,7 +23,7 @@ def test_no_dropout_is_the_models_own_segmentation(spark, sf001, model):
     own = SentencePieceProcessor(model_file=model)
     texts = [t for t in TEXTS if "▁" not in t] + [
         r.text or "" for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()]
-    got = DropoutEncoder(model, 1, 0.0, 4).encode(texts, list(range(len(texts))))
+    got = DropoutEncoder(model, 1, 0.0).encode(texts, list(range(len(texts))))
     assert [x.tolist() for x in got] == own.encode(texts, num_threads=1)
 
 
@@ -35,6 +35,25 @@ def test_words_together_equal_words_alone(model):
         assert vocabulary.encode_words(words, keys, dropout) == alone
 
 
+def test_every_occurrence_draws_its_own_merges(model):
+    vocabulary = Vocabulary(model)
+    once, = DropoutEncoder(model, 1, 0.1).encode(["of " * 20_000], [7])
+    whole = int((once == vocabulary.ids["▁of"]).sum())
+    # "▁of" is whole unless its last merge or all ways to it are skipped.
+    assert 0.8 * 20_000 < whole < 0.95 * 20_000
+    long = "internationalization"
+    ids, = DropoutEncoder(model, 1, 0.1).encode([" ".join([long] * 2000)], [7])
+    ways = {tuple(x) for x in np.split(ids, np.flatnonzero([vocabulary.parts[i][:1] == b" " for i in ids]))}
+    assert len(ways) > 100
+
+
+def test_words_encoded_once_equal_words_encoded_alone(model):
+    texts = ["the segmentation of the Kätzchen under▁score " * 40 + "x" * 60, "the " * 500]
+    shared, alone = DropoutEncoder(model, 3, 0.3), DropoutEncoder(model, 3, 0.3)
+    alone._ways = lambda words, keys: np.arange(len(words))
+    assert [x.tolist() for x in shared.encode(texts, [1, 2])] == [x.tolist() for x in alone.encode(texts, [1, 2])]
+
+
 def test_every_text_decodes_and_words_vary(docs_of, rows, model):
     docs = docs_of([*TEXTS, None, (None, TEXTS[3]), TEXTS[9]]).selectExpr("*", "1 as key", "2 as ids")
     got = rows(segment(docs, model))
