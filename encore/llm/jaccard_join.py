@@ -209,10 +209,14 @@ def _components(links: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near duplicates: of each group the row with the least doc_id stays.
+    """``docs`` without near duplicates: of each group one row stays, the one with the least doc_id.
 
-    Of rows that repeat that doc_id all stay, as do rows without an id.
+    Rows count one by one, so of copies that share a doc_id or have none one
+    stays as well, and different texts with one doc_id are judged apart.
     """
-    found = near_duplicates(docs, size, percent)
-    gone = found.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    rows = _stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), size, percent)
+    ids = rows.select("row", F.col("doc.doc_id").alias("own"))
+    first = found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("own").isNull(), "own", "row"))["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")

@@ -71,5 +71,12 @@ def test_one_of_each_group_stays(spark, docs_of):
     a, b = " ".join(f"a{i}" for i in range(80)), " ".join(f"b{i}" for i in range(80))
     docs = docs_of([(4, a), (2, a + " end"), (9, b), (None, a), (7, None), (8, None), (9, b)])
     docs = docs.selectExpr("*", "1 as n", "'x' as component_id")
-    assert sorted((r.doc_id or -1) for r in jaccard_join.one_of_each(docs).collect()) == [-1, 2, 7, 8, 9, 9]
+    assert sorted((r.doc_id or -1) for r in jaccard_join.one_of_each(docs).collect()) == [2, 7, 8, 9]
     assert jaccard_join.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_ids_keep_one_row_of_each_group(docs_of):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    docs = docs_of([(1, a), (5, a), (5, b), (6, c), (6, c), (None, "x " + c), (None, "no copy"), (None, "of these"), (None, "of these")])
+    kept = [(r.doc_id, r.text) for r in jaccard_join.one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (5, b), (6, c), (None, "no copy"), (None, "of these")], key=str)
