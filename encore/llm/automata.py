@@ -24,6 +24,32 @@ class Automaton:
         self._bound = sqrt(0.5 * log(2 / doubt))
         self._merge_states()
 
+    @classmethod
+    def of_contexts(cls, counts: Iterable[tuple[str, str, int]], length: int) -> Automaton:
+        """The automaton whose states are the last ``length`` symbols.
+
+        ``counts`` says how often each symbol follows a context; an empty symbol is the end.
+        """
+        self = cls(())
+        states = {"": 0}
+
+        def state(context: str) -> int:
+            if context not in states:
+                states[context] = len(self.steps)
+                self.steps.append({})
+                self.ends.append(0)
+                self.seen.append(0)
+            return states[context]
+
+        for context, symbol, n in counts:
+            own = state(context)
+            self.seen[own] += n
+            if symbol:
+                self.steps[own][symbol] = state((context + symbol)[-length:]), n
+            else:
+                self.ends[own] += n
+        return self
+
     def _add(self, text: str) -> None:
         state = 0
         self.seen[0] += 1

@@ -3,17 +3,21 @@
 One pass marks assignments, access keys and long hexadecimal strings, and
 collects every other long token as a candidate.  The marked strings are the
 labelled examples: for each kind a probabilistic automaton learns their
-format, and one more learns the format of ordinary long tokens.  A candidate
-that a credential's automaton finds far more likely than the ordinary one is a
-secret that no pattern names.
+format.  One more has the format of ordinary long tokens, from counts over all
+candidates.  A candidate that a credential's automaton finds far more likely than
+the ordinary one is a secret that no pattern names.  A string counts once, however
+many copies of it there are.
 
-Formats are sequences of character classes, so no credential is stored.
+Formats are sequences of character classes, so no credential is stored; a hash
+tells different strings apart.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +37,12 @@ _LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _CLASSES = {"0": "0123456789", "f": "abcdef", "z": "ghijklmnopqrstuvwxyz", "F": "ABCDEF", "Z": "GHIJKLMNOPQRSTUVWXYZ"}
 _FORMAT = str.maketrans({c: k for k, own in _CLASSES.items() for c in own})
 _SYMBOLS = len(_CLASSES) + len("+/_=-.")
+_CONTEXT = 2  # so many symbols before one tell what is ordinary there; more would learn single secrets
+
+
+def _described(text: str) -> dict:
+    return {"format": text.translate(_FORMAT),
+            "string": int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)}
 
 
 def fixed_spans(text: str) -> list[tuple[str, int, int, int]]:
@@ -46,50 +56,64 @@ def fixed_spans(text: str) -> list[tuple[str, int, int, int]]:
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """Each document's spans and candidates, both with their format."""
+    """Each document's spans and candidates, both with their format and the string's hash."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                                   ("format", pa.string())]))
+                                   ("format", pa.string()), ("string", pa.int64())]))
         for batch in batches:
             base, more = [], []
             for text in batch["text"].to_pylist():
                 text = text or ""
                 own = fixed_spans(text)
-                base.append([{"kind": k, "start": a, "end": b, "format": text[at:b].translate(_FORMAT)}
+                base.append([{"kind": k, "start": a, "end": b, **_described(text[at:b])}
                              for k, a, b, at in own])
-                more.append([{"kind": None, "start": m.start(), "end": m.end(), "format": m[0].translate(_FORMAT)}
+                more.append([{"kind": None, "start": m.start(), "end": m.end(), **_described(m[0])}
                              for m in _LONG.finditer(text)
                              if not any(a < m.end() and m.start() < b for _, a, b, _ in own)])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(base, span), pa.array(more, span)],
                                              names=["doc_id", "base", "more"])
 
-    span = "array<struct<kind: string, start: int, end: int, format: string>>"
+    span = "array<struct<kind: string, start: int, end: int, format: string, string: long>>"
     return docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, base {span}, more {span}")
 
 
 class Formats:
-    """Automata of each kind of credential and one of ordinary tokens.
-
-    Learns from labelled formats; kind None labels ordinary tokens.  A few of
-    those are secrets without a name, so tokens that a credential's automaton
-    explains better are taken out and the ordinary automaton learns again.
-    """
+    """Automata of each kind of credential, learned from (kind, format) pairs, and one of ordinary tokens."""
 
-    def __init__(self, examples: list[tuple[str | None, str]], rounds: int = 3):
-        by_kind: dict[str | None, list[str]] = {}
-        for kind, text in sorted(examples, key=lambda x: (x[0] or "", x[1])):
+    def __init__(self, examples: list[tuple[str, str]]):
+        by_kind: dict[str, list[str]] = {}
+        for kind, text in sorted(examples):
             by_kind.setdefault(kind, []).append(text)
-        usual = by_kind.pop(None, [])
         self.secret = {kind: Automaton(own[::2]) for kind, own in by_kind.items() if len(own) >= 20}
         self.typical = {}
         for kind, learned in self.secret.items():  # every other credential only shows what scores are usual
             scores = sorted(learned.score(t, _SYMBOLS) / max(1, len(t)) for t in by_kind[kind][1::2])
             self.typical[kind] = scores[len(scores) // 100], scores[-1 - len(scores) // 100]
-        for _ in range(rounds):
-            self.ordinary = Automaton(usual)
-            usual = [t for t in usual if not self.kind(t)]
+        self.ordinary: Automaton | None = None
+
+    def learn_ordinary(self, candidates: DataFrame, rounds: int = 3) -> None:
+        """Learns what is ordinary from all ``candidates`` (format, n).
+
+        A few of those are secrets without a name, so tokens that a credential's
+        automaton explains better are left out when the next round counts again.
+        """
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total: Counter[tuple[str, str]] = Counter()
+            for batch in batches:
+                for text, n in zip(batch["format"].to_pylist(), batch["n"].to_pylist()):
+                    if self.ordinary is None or not self.kind(text):
+                        for i in range(len(text) + 1):
+                            total[text[max(0, i - _CONTEXT):i], text[i:i + 1]] += n
+            yield pa.RecordBatch.from_pylist([{"context": c, "symbol": s, "n": n} for (c, s), n in total.items()],
+                                             pa.schema([("context", pa.string()), ("symbol", pa.string()), ("n", pa.int64())]))
+
+        for _ in range(rounds if self.secret else 1):
+            counts = candidates.mapInArrow(count, "context string, symbol string, n long").groupBy("context", "symbol").agg(
+                F.sum("n").alias("n")).collect()  # bounded by the number of symbols
+            self.ordinary = Automaton.of_contexts(sorted(map(tuple, counts)), _CONTEXT)
 
     def kind(self, text: str) -> str | None:
         """The likeliest kind of credential with this format; none if an ordinary token is as likely.
@@ -108,18 +132,23 @@ def find_secrets(docs: DataFrame, most_examples: int = 1000) -> DataFrame:
     """doc_id and ``spans`` (see :mod:`encore.llm.spans`) for every row of ``docs``.
 
     Spans are ordered by start, then kind.  Learned ones are of kind
-    "format_" and the kind that they resemble.  The automata learn from at most
-    ``most_examples`` strings of each kind, those whose places have the least
-    hashes; all candidates are scored.  A null text counts as empty.
+    "format_" and the kind that they resemble.  Each kind's automaton learns from
+    at most ``most_examples`` different credentials, those with the least hashes;
+    what is ordinary is learned from all candidates, and all are scored.  A null
+    text counts as empty.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "secret-candidates")
     _scan(docs).write.parquet(path)
     found = spark.read.parquet(path)
-    strings = found.select("doc_id", F.explode(F.concat("base", "more")).alias("s"))
-    sample = [row for kind in (*KINDS, None) for row in strings.filter(F.col("s.kind").eqNullSafe(F.lit(kind)))
-              .select("s.kind", "s.format").orderBy(F.xxhash64("doc_id", "s.start"), "format").limit(most_examples).collect()]
+    labelled = found.select(F.explode("base").alias("s")).select("s.kind", "s.string", "s.format").distinct()
+    sample = [row for kind in KINDS for row in labelled.filter(F.col("kind") == kind).orderBy("string", "format")
+              .limit(most_examples).collect()]
     formats = Formats([(r["kind"], r["format"]) for r in sample])
+    counted = scratch_path(spark, "candidate-formats")
+    found.select(F.explode("more").alias("s")).select("s.string", "s.format").distinct().groupBy("format").agg(
+        F.count(F.lit(1)).alias("n")).write.parquet(counted)
+    formats.learn_ordinary(spark.read.parquet(counted))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, str | None] = {}
