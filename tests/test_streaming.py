@@ -1,12 +1,14 @@
 """Streaming jobs: two waves of arriving files with a restart give the batch answers."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from encore import schemas, streaming
 from encore.plans import star, validation
+from encore.streaming import jobs
 from feeds import log_feed, song_feed
 
 HOUR = 3_600_000
@@ -59,6 +61,32 @@ def test_streamed_facts_equal_the_batch_facts(spark, scratch, zone):
     assert got.select("songplay_id").distinct().count() == got.count()
 
 
+def test_fact_ids_go_on_from_batch_to_batch_also_after_a_retry(spark, scratch):
+    logs = _logs(spark)
+    songs = song_feed(spark, dict(song_id="S1", title="Intro", artist_id="A1", artist_name="Echo"))
+    out, before_last = os.path.join(scratch, "facts"), os.path.join(scratch, "before-last")
+    a, s = star.artist_lookup(songs), star.song_lookup(songs)
+
+    def start(stream, checkpoint):
+        if os.path.exists(checkpoint):
+            shutil.copytree(checkpoint, before_last)
+        return streaming.songplays_stream(stream, a, s, out, checkpoint)
+
+    _run_in_waves(spark, scratch, logs, start)
+    first = _rows(streaming.read_stream_songplays(spark, out))
+    assert [r[0] for r in sorted(first)] == list(range(1, len(first) + 1))
+    again = (spark.readStream.schema(schemas.LOG_FEED).option("recursiveFileLookup", "true")
+             .option("maxFilesPerTrigger", 1).parquet(os.path.join(scratch, "landing")))
+    streaming.songplays_stream(again, a, s, out, before_last).awaitTermination()
+    assert _rows(streaming.read_stream_songplays(spark, out)) == first
+
+
+def test_fact_ids_go_on_after_facts_without_a_record(spark, scratch):
+    for batch, greatest in enumerate((7, 1 << 32, 1 << 33)):
+        spark.range(greatest, greatest + 1).toDF("songplay_id").write.parquet(os.path.join(scratch, f"batch={batch}"))
+    assert jobs._greatest_id_before(spark, scratch, 2) == 1 << 32
+
+
 def test_streamed_users_keep_the_latest_play(spark, scratch, zone):
     logs = _logs(spark)
     out = os.path.join(scratch, "users")
