@@ -7,12 +7,15 @@ from what the operator itself returns.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import (
-    importance, jaccard_join, merge_dropout, packing, personal_data, quality_rules, secret_scan, spans, substring_dedup,
-    token_files, vector_search,
+    importance, jaccard_join, merge_dropout, merkle, packing, page_wrappers, personal_data, quality_rules, secret_scan, spans,
+    spelling, substring_dedup, token_files, vector_search,
 )
 from encore.llm.word_encoder import tokenizer_file
 from encore.session import scratch_path, ship_package
@@ -92,3 +95,31 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
     good = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     return importance.resample(docs, labels.filter("quality = 1"), share=good or 0.0)
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    found = page_wrappers.extract_articles(read_table(spark, folder, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def checked_documents(docs: DataFrame, received: dict[str, str]) -> DataFrame:
+    """The place of each document in a Merkle tree, and whether what was received of it fits there.
+
+    ``received`` names, for each column that may have changed on its way, the column with the value that arrived.
+    """
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    arrived = merkle.leaf(*(F.col(received.get(c, c)) for c in columns))
+    same = [F.col(c).cast("string").eqNullSafe(F.col(r).cast("string")) for c, r in received.items()]
+    own = docs.withColumn("_same", reduce(and_, same, F.lit(True)))
+    leaves = own.select("doc_id", "lang", merkle.leaf(*map(F.col, columns)).alias("leaf"),
+                        F.when(~F.col("_same"), arrived).alias("arrived"))
+    found = merkle.prove(leaves, group="lang", key="doc_id")
+    folded = merkle.fold(F.coalesce("arrived", "leaf"), F.col("path"))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"),
+                        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Each word of ``docs`` with the more frequent word that it seems to be a misspelling of."""
+    return spelling.group_variants(spelling.count_words(docs))
