@@ -9,12 +9,14 @@ and otherwise write under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
-import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from encore import schemas
-from encore.plans import analytics, approx, audits, exports, loads, merges, star, validation
+from encore.plans import (
+    analytics, approx, audits, corrections, database, exports, loads, merges, star, tracks, validation,
+)
 from encore.session import scratch_path
 from encore.sources import jdbc, json_lines
 from encore.sources.warehouse import Warehouse
@@ -321,6 +323,43 @@ def etl_bulk_quarantine(spark: SparkSession, folder: str, warehouse: str | None
                                      f"{wh.root}/_quarantine")
 
 
+# --- corrections -----------------------------------------------------------------------
+
+def reprocess_days(spark: SparkSession, folder: str, first_day: str = "2023-09-11", last_day: str = "2023-09-24",
+                   warehouse: str | None = None) -> DataFrame:
+    """Replace the stored facts of a range of UTC dates by those of the log's plays; returns songplays."""
+    wh = _warehouse(spark, warehouse)
+    _adopt_stored(wh, folder, ("songplays", "artists", "songs"))
+    days = (date.fromisoformat(d) for d in (first_day, last_day))
+    return corrections.reprocess_days(wh, read_log_feed(spark, folder), *days)
+
+
+def remove_reloaded_facts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Remove stored facts that a repeated load stored again under new ids; returns songplays."""
+    wh = _warehouse(spark, warehouse)
+    _adopt_stored(wh, folder, ("songplays",))
+    return corrections.remove_reloaded_facts(wh)
+
+
+def merge_artist_ids(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Merge the ids of artists known under several ids in all stored tables; returns the artists with their counts."""
+    wh = _warehouse(spark, warehouse)
+    _adopt_stored(wh, folder, ("artists", "songs", "songplays"))
+    return corrections.merge_artist_ids(wh, read_song_feed(spark, folder, "clean_song_feed"))
+
+
+# --- tracks ----------------------------------------------------------------------------
+
+def related_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each track the ten others most often played in the same session."""
+    return tracks.related_tracks(read_log_feed(spark, folder))
+
+
+def suggest_track_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue songs for played tracks that match but for case, spacing or composed characters."""
+    return tracks.suggest_track_matches(read_log_feed(spark, folder), read_song_feed(spark, folder))
+
+
 # --- feed files ---------------------------------------------------------------------
 
 def _failed_scan_is_empty(spark: SparkSession, scan, schema) -> DataFrame:
@@ -370,13 +409,36 @@ def write_jdbc(spark: SparkSession, folder: str, url: str | None = None, table:
     Without ``url`` the target is a new in-memory database embedded in this
     process, so no server is needed.
     """
-    target = url or f"jdbc:derby:memory:encore_{uuid.uuid4().hex[:12]};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if target.startswith("jdbc:derby:") else {}
-    jdbc.append_jdbc(read_table(spark, folder, "stored_users"), target, table, props)
-    back = jdbc.read_jdbc(spark, target, table, props)
+    db = jdbc.Database(spark, url)
+    jdbc.append_jdbc(read_table(spark, folder, "stored_users"), db.url, table, db.properties)
+    back = db.read(table, "user_id")
     return back.select(*[back[c].alias(c.lower()) for c in back.columns])
 
 
+def load_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Insert-mode load of both feeds into a database that holds the stored tables; returns its facts with dimensions.
+
+    Reads ``clean_song_feed`` and ``clean_log_feed``.  A refused feed raises
+    ``LoadRefused`` after both ran.  Without ``url`` the database is a new one
+    in the memory of this process.
+    """
+    db = jdbc.Database(spark, url)
+    database.create_tables(db)
+    database.write_tables(db, {n: read_stored(spark, folder, n) for n in loads.TABLES_ORDER}, strict=True)
+    database.load_feeds(db, read_song_feed(spark, folder, "clean_song_feed"), read_log_feed(spark, folder, "clean_log_feed"),
+                        "insert")
+    return database.facts_with_dimensions(db)
+
+
+def rebuild_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Reset the warehouse tables of a database, bulk-load both clean feeds and describe every column it then has."""
+    db = jdbc.Database(spark, url)
+    database.rebuild_tables(db)
+    database.load_feeds(db, read_song_feed(spark, folder, "clean_song_feed"), read_log_feed(spark, folder, "clean_log_feed"),
+                        "bulk")
+    return database.describe_tables(db)
+
+
 def write_songplays_by_day(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the bulk fact rows partitioned by date; one summary row per partition."""
     return exports.write_by_day(build_songplays(spark, folder), output or scratch_path(spark, "songplays-by-day"))

@@ -21,14 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_song_feed(spark: SparkSession, folder: str) -> DataFrame:
+def read_song_feed(spark: SparkSession, folder: str, name: str = "song_feed") -> DataFrame:
     """The song feed with its declared schema (no inference)."""
-    return spark.read.schema(schemas.SONG_FEED).parquet(table_path(folder, "song_feed"))
+    return spark.read.schema(schemas.SONG_FEED).parquet(table_path(folder, name))
 
 
-def read_log_feed(spark: SparkSession, folder: str) -> DataFrame:
+def read_log_feed(spark: SparkSession, folder: str, name: str = "log_feed") -> DataFrame:
     """The log feed with its declared schema (no inference)."""
-    return spark.read.schema(schemas.LOG_FEED).parquet(table_path(folder, "log_feed"))
+    return spark.read.schema(schemas.LOG_FEED).parquet(table_path(folder, name))
 
 
 def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -145,11 +145,13 @@ class Warehouse:
         seen, state = self._read()
         current = state.get("tables", {})
         nxt = dict(current)
+        known = dict(state.get("meta", {}))
         for name, df in (replace or {}).items():
             nxt[name] = [self._write(name, df)]
+            known.pop(f"{name}.parts", None)
         for name, df in (append or {}).items():
             nxt[name] = list(current.get(name, [])) + [self._write(name, df)]
-        self._commit(seen, nxt, {**state.get("meta", {}), **(meta or {})})
+        self._commit(seen, nxt, {**known, **(meta or {})})
 
     # --- partition-wise replacement ---------------------------------------------------------
     def parts(self, name: str) -> dict:
@@ -164,15 +166,16 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def replace_parts(self, name: str, df: DataFrame, part_col: str) -> None:
+    def replace_parts(self, name: str, df: DataFrame, part_col: str, values=(), meta: dict | None = None) -> None:
         """Write ``df`` partitioned by the integer column ``part_col``; its partitions replace
         the stored ones with the same values, all others stay as they are.
 
         Only the partitions present in ``df`` are written, so an update that
         touches a few hours or buckets costs those, not the whole table.
+        Stored partitions of ``values`` that ``df`` has no rows for go too.
         """
         seen, state = self._read()
-        meta = state.get("meta", {})
+        meta = {**state.get("meta", {}), **(meta or {})}
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         df.withColumn("_part", df[part_col].cast("long")).write.mode("errorifexists") \
             .partitionBy("_part").parquet(folder)
@@ -183,7 +186,8 @@ class Warehouse:
                 child = status.getPath().getName()
                 if status.isDirectory() and child.startswith("_part="):
                     written[child[len("_part="):]] = f"{folder}/{child}"
-        parts = {**meta.get(f"{name}.parts", {}), **written}
+        gone = set(map(str, values))
+        parts = {**{k: v for k, v in meta.get(f"{name}.parts", {}).items() if k not in gone}, **written}
         self._commit(seen, {**state.get("tables", {}), name: sorted(parts.values())}, {**meta, f"{name}.parts": parts})
 
     def create_tables(self, names=None) -> None:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["song_feed", "log_feed", "feed_lines", "stored_artists", "stored_songs", "stored_users",
-          "stored_songplays", "stored_time"]
+          "stored_songplays", "stored_time", "clean_song_feed", "clean_log_feed"]
 
 
 def duck(folder: str):
