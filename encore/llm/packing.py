@@ -48,10 +48,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
         seen = np.zeros(capacity + 1, np.int64)
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for lo in range(0, batch.num_rows, 512):
-                rows = batch.slice(lo, 512)
+            for lo in range(0, batch.num_rows, 2048):
+                rows = batch.slice(lo, 2048)
                 out: list[list] = [[] for _ in range(7)]
-                for row, ids in enumerate(words.encode([t or "" for t in rows[1].to_pylist()])):
+                for row, ids in enumerate(words.encode(rows[1])):
                     ids += end
                     total = len(ids) // 4
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)] if total > capacity \

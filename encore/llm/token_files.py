@@ -59,8 +59,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         with store.open_output_stream(f"{own}.ids") as out:
             for batch in batches:
                 ids.append(batch[0].fill_null(NULL_ID).to_numpy(zero_copy_only=False))
-                for lo in range(0, batch.num_rows, 512):
-                    found = [x + end for x in words.encode([t or "" for t in batch[1].slice(lo, 512).to_pylist()])]
+                for lo in range(0, batch.num_rows, 2048):
+                    found = [x + end for x in words.encode(batch[1].slice(lo, 2048))]
                     lengths.append(np.array([len(x) // 4 for x in found], "<u8"))
                     out.write(np.frombuffer(b"".join(found), "<u4").astype(kind).tobytes())
         if len(lengths) == 1:

@@ -1,87 +1,110 @@
-"""Token ids of whole texts, encoding each distinct word once.
-
-Running text repeats its words, and a byte-pair tokenizer never merges across
-``x y`` (one space between two visible characters).  So a text is cut there,
-each new piece goes through the ``tokenizers`` library once, and the ids of a
-text are joined from the pieces.  The ids equal those of the whole text.
+"""Token ids of whole texts, encoding each distinct piece of text once.
+
+Running text repeats its words.  A byte-pair tokenizer splits a text into
+tokens of letters, of digits or of other signs before it merges anything, and
+white space can only start a token.  So a text is cut wherever white space
+follows something visible, and between a letter or digit and a mark such as a
+comma; each new piece goes through the ``tokenizers`` library once, and the ids
+of a text are joined from its pieces.  They equal those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
 
-# A piece: up to the next single space that stands between visible characters.
-_PIECES = re.compile(r"(?:\A\s*| )\S+(?:(?! \S)\s+\S+)*(?:\s+\Z)?|\s+")
+import numpy as np
+import pyarrow as pa
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file; ``folder`` defaults to ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
-_MARKS = ".,;:!?"
+
+def _bytes_in(chars: bytes) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(chars)] = True
+    return table
+
+
+_SPACE = _bytes_in(b" \t\n\v\f\r")
+_NO_CUT_AFTER = _bytes_in(b" \t\n\v\f\r\x1c\x1d\x1e\x1f")
+_MARK = _bytes_in(b".,;:!?")
+_LETTER_OR_DIGIT = _bytes_in(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
+
+
+def _cuts(text: np.ndarray) -> np.ndarray:
+    """Where pieces of UTF-8 bytes begin after the first one."""
+    here, before = text[1:], text[:-1]
+    at = np.flatnonzero((_SPACE[here] & ~_NO_CUT_AFTER[before]) | (_MARK[here] & _LETTER_OR_DIGIT[before])) + 1
+    # After a character beyond ASCII: white space is U+0085, U+00A0 or has three bytes, with one of these in the middle.
+    wide = text[at - 1] >= 0x80
+    if wide.any():
+        last, middle, first = text[at - 1], text[at - 2], text[np.maximum(at - 3, 0)]
+        blank = ((middle == 0xC2) & ((last == 0x85) | (last == 0xA0))) | \
+                ((first >= 0xE1) & (first <= 0xE3) & ((middle == 0x80) | (middle == 0x81) | (middle == 0x9A)))
+        at = at[~(wide & blank)]
+    return at
 
 
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``most_words`` bounds the memory of the word table, not what is encoded:
-    a full table is emptied and filled again.
+    ``most_pieces`` bounds the memory of the tables of known pieces, not what
+    is encoded: when the newer one is full it replaces the older one, and
+    pieces that come again move on to the next.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_pieces: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.most_words = most_words
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-
-    def _learn(self, table: dict[str, bytes], words: list[str], before: str) -> None:
-        found = self.tokenizer.encode_batch_fast([before + w for w in words], add_special_tokens=False)
-        table.update((w, array("I", e.ids).tobytes()) for w, e in zip(words, found))
-
-    def _learn_later(self, words: set[str]) -> None:
-        """Words with a mark at the end are put together: no piece has a letter and what follows it."""
-        marked = {}
-        for word in words:
-            if word[-1] in _MARKS:
-                bare = word.rstrip(_MARKS)
-                if bare and bare[-1] < "\u0250" and bare[-1].isalnum():
-                    marked[word] = bare, word[len(bare):]
-        bare = words.difference(marked).union(b for b, _ in marked.values()).difference(self._later)
-        self._learn(self._later, list(bare), " ")
-        self._learn(self._first, list({m for _, m in marked.values()} - self._first.keys()), "")
-        self._later.update((w, self._later[b] + self._first[m]) for w, (b, m) in marked.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens around it."""
-        if len(self._first) + len(self._later) > self.most_words:
-            self._first.clear()
-            self._later.clear()
-        parts = [t.split(" ") for t in texts]
-        new = set().union(*parts).difference(self._later)
-        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        if odd:
-            for i, words in enumerate(parts):
-                if not odd.isdisjoint(words):
-                    found = _PIECES.findall(texts[i])
-                    parts[i] = found[:1] + [w[1:] for w in found[1:]]
-                    new.update(parts[i][1:])
-            new = {w for w in new - odd if w not in self._later}
-        self._learn_later(new)
-        self._learn(self._first, list({p[0] for p in parts if p} - self._first.keys()), "")
-        later = self._later.__getitem__
-        return [self._first[p[0]] + b"".join(map(later, p[1:])) if p else b"" for p in parts]
+        self.most_pieces = most_pieces
+        self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
+        if len(self._known) > self.most_pieces // 2:
+            self._older, self._known = self._known, {}
+        missing = [p for p in pieces if p not in self._known]
+        self._known.update((p, self._older[p]) for p in missing if p in self._older)
+        new = [p for p in missing if p not in self._older]
+        found = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
+        self._known.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, found))
+        return [self._known[p] for p in pieces]
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """The ids of each text, without special tokens around it; a null text has none."""
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string())
+        texts = texts.fill_null("")
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        if not len(texts) or ends[0] == ends[-1]:
+            return [b""] * len(texts)
+        text = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        begins = np.zeros(len(text) + 1, bool)
+        begins[_cuts(text)] = begins[ends] = True
+        begins = np.flatnonzero(begins)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(text)])
+        coded = pieces.dictionary_encode()
+        ids = self._ids_of(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        own, code = np.frombuffer(b"".join(ids), "<u4"), coded.indices.to_numpy()
+        # Every piece copies its ids from where its distinct form has them.
+        first, count = np.cumsum(sizes) - sizes, sizes[code]
+        to = np.concatenate([[0], np.cumsum(count)])
+        out = own[np.repeat(first[code] - to[:-1], count) + np.arange(to[-1])]
+        bounds = to[np.searchsorted(begins, ends)]
+        return [out[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 _encoders: dict[str, WordEncoder] = {}
 
 
 def encoder(path: str) -> WordEncoder:
-    """The encoder of this Python process for ``path``; later tasks find its words known."""
+    """The encoder of this Python process for ``path``; later tasks find its pieces known."""
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]

@@ -1,6 +1,7 @@
 """Encoding, packing and token files against direct encoding."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -12,7 +13,8 @@ from encore.llm.word_encoder import WordEncoder, tokenizer_file
 
 TEXTS = [None, "", " ", "  two  gaps ", "a\n b \n\nc", "\n x", "don't  stop <|endoftext|> x<|endoftext|>y", "é ́x",
          "漢字 かな　x 😀", "tab\tand\x1ccontrol \x1d x", "long" * 3000, "many words " * 2000, "one two three", "one two three",
-         "\r\n windows \r\n", "end "]
+         "\r\n windows \r\n", "end ", "hello world\n", "a b\n\n", "x y z\t", "hello world\n again", "world\n\n end",
+         "1,2.5 it's, don't. no\u00a0 break\u2003 wide \u201cquoted\u201d text \u00e0 la\u0085 x"]
 
 
 def direct(name, texts):
@@ -25,12 +27,22 @@ def direct(name, texts):
 def test_word_ids_equal_whole_text_ids(spark, odd, name):
     texts = [t or "" for t in TEXTS] + [r.text or "" for r in spark.read.parquet(
         os.path.join(odd, "documents.parquet")).limit(300).collect()]
-    words = WordEncoder(tokenizer_file(name), most_words=500)
+    words = WordEncoder(tokenizer_file(name), most_pieces=500)
     for lo in range(0, len(texts), 40):
         own = texts[lo:lo + 40]
         assert [x + b"\2\0\0\0" for x in words.encode(own)] == [x.tobytes() for x in direct(name, own)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_mix_of_spaces_marks_and_letters(name):
+    parts = [" ", "  ", "\n", "\t", "\r", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u1680", "a", "Bc", "é", "à", "漢", "'s",
+             "don't", ".", ",", "...", "?!", "12", "3", "\u0301", "”", "–", "<|endoftext|>", "😀", "-", "Σ", "İ"]
+    choose = random.Random(5)
+    texts = ["".join(choose.choices(parts, k=choose.randint(0, 12))) for _ in range(20_000)]
+    found = WordEncoder(tokenizer_file(name)).encode(texts)
+    assert [x + b"\2\0\0\0" for x in found] == [x.tobytes() for x in direct(name, texts)]
+
+
 def check_packed(rows, ids, capacity):
     pieces, places = {}, {}
     for r in rows:
