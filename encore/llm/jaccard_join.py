@@ -9,7 +9,8 @@ Exact, without comparing all pairs:
    a passage that many documents quote links nobody by itself.
 3. Classes with a common run and sizes that allow the similarity form a tile.
    Members are first compared with one hub, which settles whole groups of
-   copies; members of one tile that are still apart are then compared too.
+   copies.  Members of one tile that are still apart are then compared in
+   blocks, as matrices of bitmaps; only pairs that pass become rows.
 4. Each set has a bitmap of hashed runs.  The bits that one bitmap has and the
    other lacks bound the overlap from above; only pairs that can still reach
    the threshold have their sorted runs intersected.
@@ -31,6 +32,12 @@ from encore.session import scratch_path
 
 #: Runs are counted in so many buckets; a run in a bucket far above the mean is frequent.
 BUCKETS = 1 << 18
+#: Members of a tile that one task compares with as many others.
+BLOCK = 1000
+#: Tiles of up to so many members are joined directly: a few pairs for each member.
+FEW = 16
+#: Tiles carry bitmaps of up to so many bytes; the whole ones decide later.
+SHORT = 512
 
 
 def _sets(texts: Texts, size: int, rank: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -84,34 +91,102 @@ def _signatures(docs: DataFrame, rank: np.ndarray, size: int, percent: int) -> D
                 heads = [runs[a:a + k].view(np.int64) for a, k in zip(at, first)]
                 common = np.concatenate([[0], np.cumsum(rank[runs % np.uint64(BUCKETS)] > 0)])
                 often = common[at[:-1] + first] - common[at[:-1]]
-                bits = [np.packbits(np.bincount((runs[a:b] >> np.uint64(20)).astype(np.int64) % width, minlength=width)
-                                    > 0).tobytes() if b > a else b""
-                        for a, b in zip(at, at[1:]) for width in [1 << max(6, int(b - a).bit_length())]]
+                # All bitmaps lie end to end, a multiple of eight bits each.
+                width = np.where(n > 0, 1 << np.maximum(6, np.ceil(np.log2(n + 1)).astype(np.int64) + 2), 0)
+                ends = np.cumsum(width)
+                flags = np.zeros(width.sum(), bool)
+                flags[np.repeat(ends - width, n) + (runs >> np.uint64(20)).astype(np.int64) % np.repeat(width, n)] = True
+                packed = np.packbits(flags).tobytes()
+                bits = [packed[(b - w) // 8:b // 8] for b, w in zip(ends.tolist(), width.tolist())]
+                short = [_folded(np.frombuffer(b, np.uint8)[None], SHORT).tobytes() if len(b) > SHORT else b for b in bits]
                 offsets = np.concatenate([[0], np.cumsum(first)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch[0].slice(texts.first, len(n)), pa.array(n),
                      *(pa.array((s[at[1:]] - s[at[:-1]]).view(np.int64)) for s in sums),
                      pa.ListArray.from_arrays(offsets, np.concatenate(heads) if heads else np.zeros(0, np.int64)),
-                     pa.array((first - often).astype(np.int32)), pa.array(bits, pa.binary())],
-                    names=["doc_id", "n", "set_a", "set_b", "first", "rare", "bits"])
+                     pa.array((first - often).astype(np.int32)), pa.array(bits, pa.binary()), pa.array(short, pa.binary())],
+                    names=["doc_id", "n", "set_a", "set_b", "first", "rare", "bits", "short"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n long, set_a long, set_b long, first array<long>, rare int, bits binary")
+        sign, "doc_id long, n long, set_a long, set_b long, first array<long>, rare int, bits binary, short binary")
+
+
+def _folded(bits: np.ndarray, length: int) -> np.ndarray:
+    """Bitmaps (rows) brought to ``length``, a power of two below their own."""
+    return np.bitwise_or.reduce(bits.reshape(len(bits), bits.shape[1] // length, length), axis=1)
+
+
+def _tile_pairs(tile: pa.Table, percent: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Pairs of a tile that lie in different groups, and whose bitmaps allow the similarity."""
+    ids, group, n, side = (tile[c].to_numpy() for c in ("doc_id", "group", "n", "side"))
+    bits, two_blocks = tile["short"].to_pylist(), side.min() != side.max()
+    width, out = np.array([len(b) for b in bits]), ([], [])
+    for length in np.unique(width):
+        # Sets of similar sizes have bitmaps of one length or of twice the length.
+        own, longer = np.flatnonzero(width == length), np.flatnonzero(width == 2 * length)
+        at = np.concatenate([own, longer])
+        rows = np.frombuffer(b"".join(bits[i] for i in own), np.uint64).reshape(-1, length // 8)
+        more = np.frombuffer(b"".join(bits[i] for i in longer), np.uint64).reshape(-1, length // 4)
+        rows = np.concatenate([rows, _folded(more, length // 8)])
+        for i, x in zip(own, rows):
+            may = (group[at] != group[i]) & (100 * np.minimum(n[at], n[i]) >= percent * np.maximum(n[at], n[i]))
+            may[:len(own)] &= ids[own] < ids[i]
+            if two_blocks:
+                may &= side[at] != side[i]
+            near = np.flatnonzero(may)
+            if len(near):
+                y = rows[near]
+                both = np.minimum(n[i] - np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64),
+                                  n[at[near]] - np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64))
+                found = ids[at[near[100 * both >= percent * (n[i] + n[at[near]] - both)]]]
+                out[0].append(np.maximum(found, ids[i]))
+                out[1].append(np.minimum(found, ids[i]))
+    return out
+
+
+def _pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (src, dst) of ``apart`` (run, doc_id, group, n, short) from one tile that may be similar."""
+    sizes = apart.groupBy("run").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    side, other = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = apart.join(sizes, "run").withColumn("side", side).select("*", other.alias("other")).select(
+        "run", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "doc_id", "group", "n", "side", "short")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(rows: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+            src, dst = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for a, b in zip(ends, ends[1:]):
+                if b - a > 1:
+                    x, y = _tile_pairs(rows.slice(a, b - a), percent)
+                    src += x
+                    dst += y
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(src)), pa.array(np.concatenate(dst))], names=["src", "dst"])
+
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            key = [rows[c].to_numpy() for c in ("run", "i", "j")]
+            new = np.any([k[1:] != k[:-1] for k in key], axis=0)
+            ends = np.concatenate([[0], np.flatnonzero(new) + 1])
+            yield pairs(rows, ends)
+            rest = rows.slice(ends[-1])  # the last tile may go on in the next batch
+        if rest is not None:
+            yield pairs(rest, np.array([0, len(rest)]))
+
+    keys = ["run", "i", "j"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "src long, dst long")
 
 
 def _may_overlap(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst, n, bits, m, other) whose bitmaps allow the similarity."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def fold(bits: np.ndarray, length: int) -> np.ndarray:
-            return np.bitwise_or.reduce(bits.reshape(-1, length), axis=0)
-
         for batch in batches:
             keep = []
             for n, m, x, y in zip(*(batch[c].to_pylist() for c in ("n", "m", "bits", "other"))):
                 x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
                 length = min(len(x), len(y))
-                x, y = fold(x, length), fold(y, length)
+                x, y = _folded(x[None], length)[0], _folded(y[None], length)[0]
                 both = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
                 keep.append(100 * both >= percent * (n + m - both))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
@@ -153,16 +228,32 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     whose sets have a Jaccard similarity of at least ``percent`` / 100.  A text
     of fewer than ``size`` words is one run; a null, empty or blank text has no
     runs and no links.  A null doc_id can't name a component: it gets null, and
-    links nobody.  Rows with one doc_id are one node.
+    links nobody.  Rows with one doc_id are one node: they share a component,
+    and so do all rows like any of them.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    if docs.filter(F.col("doc_id").isNotNull()).groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return _grouped(docs, size, percent)
+    rows = _stored(docs.filter(F.col("doc_id").isNotNull()).withColumn("row", F.monotonically_increasing_id()), "rows")
+    found = _stored(_grouped(rows.select(F.col("row").alias("doc_id"), "text"), size, percent).withColumnRenamed("doc_id", "row")
+                    .join(rows.select("row", "doc_id"), "row"), "rows-in-groups")
+    # Groups of rows that share a doc_id are one; each group hangs on its least document.
+    least = found.groupBy("component_id").agg(F.min("doc_id").alias("dst"))
+    links = found.join(least, "component_id").select(F.col("doc_id").alias("src"), "dst").distinct()
+    names = connected_components(found.select(F.col("doc_id").alias("node")), links)
+    known = found.join(names, F.col("doc_id") == F.col("node")).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+    return known.unionByName(_grouped(docs.filter(F.col("doc_id").isNull()), size, percent))
+
+
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``near_duplicates`` of documents with different ids."""
     rank = frequent_levels(docs, size)
     signed = _stored(_signatures(docs, rank, size, percent), "signatures")
     named = signed.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
     same = named.groupBy("set_a", "set_b", "n").agg(F.min("doc_id").alias("class"))
     classes = named.join(same.withColumnRenamed("class", "doc_id"), ["doc_id", "set_a", "set_b", "n"])
 
-    sides = _stored(classes.select("doc_id", "n", "bits"), "classes")
+    sides = _stored(classes.select("doc_id", "n", "bits", "short"), "classes")
 
     # A tile: the classes that have a run among their first, by bands of sizes.  A similar set
     # lies in the same band or in a neighbouring one.
@@ -182,20 +273,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     # What one tile holds of different groups may still be similar across them.
     apart = tiles.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    mixed = apart.groupBy("run").agg(F.min("group").alias("a"), F.max("group").alias("b")).filter("a != b")
-    apart = _stored(apart.join(mixed.select("run"), "run"), "apart")
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.doc_id") > F.col("y.doc_id"))
-                  & (F.col("x.group") != F.col("y.group"))
-                  & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-    rest = rest.select(F.col("x.doc_id").alias("src"), F.col("y.doc_id").alias("dst")).distinct()
+    mixed = apart.groupBy("run").agg(F.min("group").alias("a"), F.max("group").alias("b"), F.count(F.lit(1)).alias("members"))
+    apart = _stored(apart.join(mixed.filter("a != b").select("run", "members"), "run"), "apart")
+    x, y = apart.filter(F.col("members") <= FEW).alias("x"), apart.filter(F.col("members") <= FEW).alias("y")
+    few = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.doc_id") > F.col("y.doc_id"))
+                 & (F.col("x.group") != F.col("y.group"))
+                 & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+    many = apart.filter(F.col("members") > FEW).join(sides.select("doc_id", "short"), "doc_id")
+    rest = few.select(F.col("x.doc_id").alias("src"), F.col("y.doc_id").alias("dst")).unionByName(_pairs_apart(many, percent)) \
+        .distinct()
     more = _similar(rest.join(first, ["src", "dst"], "left_anti"), docs, sides, size, percent)
     if not more.isEmpty():
         groups = _components(links.unionByName(more))
 
     same = same.join(groups.withColumnRenamed("doc_id", "class"), "class", "left").select(
         "set_a", "set_b", "n", F.coalesce("group", "class").alias("_component"))
-    # One row of a class has the class's component; rows with one doc_id share the least of theirs.
     found = signed.join(same, ["set_a", "set_b", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")).alias("component_id"))

@@ -80,3 +80,25 @@ def test_repeated_and_missing_ids_keep_one_row_of_each_group(docs_of):
     docs = docs_of([(1, a), (5, a), (5, b), (6, c), (6, c), (None, "x " + c), (None, "no copy"), (None, "of these"), (None, "of these")])
     kept = [(r.doc_id, r.text) for r in jaccard_join.one_of_each(docs).collect()]
     assert sorted(kept, key=str) == sorted([(1, a), (5, b), (6, c), (None, "no copy"), (None, "of these")], key=str)
+
+
+def test_rows_with_one_id_are_one_node(docs_of):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    docs = docs_of([(1, a), (5, a), (5, b), (7, b), (8, c), (None, c), (9, "")])
+    found = sorted(((r.doc_id or 0, r.component_id) for r in jaccard_join.near_duplicates(docs).collect()), key=str)
+    assert found == [(0, None), (1, 1), (5, 1), (5, 1), (7, 1), (8, 8), (9, 9)]
+
+
+def test_a_passage_in_many_documents_is_compared_in_blocks(docs_of, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 7)
+    monkeypatch.setattr(jaccard_join, "FEW", 2)
+    chance = random.Random(2)
+    passage = [f"p{i}" for i in range(60)]
+    texts = []
+    for i in range(120):
+        own = [f"w{chance.randrange(10 ** 6)}" for _ in range(chance.randint(10, 40))]
+        texts.append(" ".join(own + passage))
+        if i % 4 == 0:
+            texts.append(" ".join(own[:-1] + passage))
+    chance.shuffle(texts)
+    assert found(jaccard_join.near_duplicates(docs_of(texts))) == plain_groups(list(enumerate(texts)))
