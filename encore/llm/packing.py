@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -139,22 +140,19 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     plan = np.array(sorted(plan_sequences({r["length"]: r["count"] for r in histogram}, capacity)), np.int64)
     numbered = pieces.join(bases, ["length", "part"]).withColumn("_number", F.col("slot") + F.col("_base"))
     columns = [c for c in pieces.columns if c not in ("part", "slot")]
-    schema = T.StructType([*(pieces.schema[c] for c in columns), T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = (plan[:, 0] << 48) + plan[:, 1] if len(plan) else None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            length, number = batch["length"].to_numpy(), batch["_number"].to_numpy()
-            row = plan[np.searchsorted(keys, (length << 48) + number, "right") - 1]
-            later, beside = np.divmod(number - row[:, 1], row[:, 2])
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in columns), pa.array(row[:, 3] + later), pa.array(row[:, 4] + beside * length)],
-                names=schema.names)
-
-    return numbered.select(*columns, "_number").mapInArrow(place, schema)
+    keys = (plan[:, 0] << 48) + plan[:, 1] if len(plan) else None
+
+    # Only two numbers of a piece go through Python; its ids stay where they are.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        length, number = length.to_numpy(np.int64), number.to_numpy(np.int64)
+        if not len(length):
+            return pd.DataFrame({"sequence_id": length, "offset": length})
+        row = plan[np.searchsorted(keys, (length << 48) + number, "right") - 1]
+        later, beside = np.divmod(number - row[:, 1], row[:, 2])
+        return pd.DataFrame({"sequence_id": row[:, 3] + later, "offset": row[:, 4] + beside * length})
+
+    return numbered.withColumn("_place", place("length", "_number")).select(*columns, "_place.*")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -48,6 +48,10 @@ def _cuts(text: np.ndarray) -> np.ndarray:
     return at
 
 
+#: So many new pieces go through the tokenizer together; its results take far more memory than the ids.
+_AT_ONCE = 8192
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
@@ -71,8 +75,10 @@ class WordEncoder:
         missing = [p for p in pieces if p not in self._known]
         self._known.update((p, self._older[p]) for p in missing if p in self._older)
         new = [p for p in missing if p not in self._older]
-        found = self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)
-        self._known.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, found))
+        for lo in range(0, len(new), _AT_ONCE):
+            some = new[lo:lo + _AT_ONCE]
+            found = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
+            self._known.update((p, array("I", e.ids).tobytes()) for p, e in zip(some, found))
         return [self._known[p] for p in pieces]
 
     def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
