@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore import schemas
 from encore.plans import (
-    analytics, approx, audits, corrections, database, exports, loads, merges, star, tracks, validation,
+    analytics, approx, audience, audits, corrections, database, exports, loads, merges, star, statements, tracks,
+    validation,
 )
 from encore.session import scratch_path
 from encore.sources import jdbc, json_lines
@@ -481,6 +482,27 @@ def resume_log_load(spark: SparkSession, folder: str, warehouse: str | None = No
                                  files_per_batch=files_per_batch, stop_after=stop_after)
 
 
+def artist_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly plays, paid plays and listeners of each artist's songs, with totals per artist and month."""
+    return statements.artist_statements(read_log_feed(spark, folder, "clean_log_feed"),
+                                        read_song_feed(spark, folder, "clean_song_feed"))
+
+
+def peak_listening(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date: the most plays running at one moment, and when."""
+    return audience.peak_listening(read_log_feed(spark, folder))
+
+
+def audience_trend(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Add the log to the stored daily summaries and return each date's weekly and four-weekly audience from them.
+
+    A ``warehouse`` that holds summaries keeps them, so it must be given only new events.
+    """
+    wh = _warehouse(spark, warehouse)
+    audience.add_to_summaries(wh, read_log_feed(spark, folder))
+    return audience.audience_trend(wh)
+
+
 # --- approximate summaries and alias groups ------------------------------------------------
 
 def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
