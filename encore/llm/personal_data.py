@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.spans import SPANS
+from encore.llm.spans import COVER, SPANS, covered
 from encore.session import scratch_path
 
 KINDS = ("email", "ip", "card", "phone")
@@ -26,9 +26,10 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: What can be an identifier: a token with at least five digits.
+#: What can be an identifier: a token with a digit and the groups of digits behind it, in all with at least five digits.
 _APART = r"\s\"'<>()\[\]{},;!?*#$%&|"
-_TOKEN = re.compile(rf"(?<![^{_APART}])[^{_APART}0-9]*+[0-9][^{_APART}]*+")
+_TOKEN = re.compile(rf"(?<![^{_APART}])[^{_APART}0-9]*+[0-9][^{_APART}]*+"
+                    rf"(?:\x20(?:[A-Z]{{4}}\x20)?[0-9]++(?![^{_APART}.:]|[.:][0-9])){{0,9}}+")
 _WORD = re.compile(r"\w+")
 
 
@@ -65,9 +66,13 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _context(text: str, start: int, words: int) -> str | None:
     """The words right before a place, in lower case; null if there are fewer."""
-    lo = max(0, start - 40 * words)
-    found = _WORD.findall(text[lo:start].lower())[-words:]
-    return " ".join(found) if len(found) == words else None
+    back = 40 * words
+    while True:
+        lo = max(0, start - back)
+        found = _WORD.findall(text[lo:start])
+        if len(found) > words or not lo:  # the first one found may have begun before ``lo``
+            return " ".join(found[-words:]).lower() if len(found) >= words else None
+        back *= 4
 
 
 def _instances(docs: DataFrame, words: int) -> DataFrame:
@@ -81,10 +86,9 @@ def _instances(docs: DataFrame, words: int) -> DataFrame:
             for text in batch["text"].to_pylist():
                 text = text or ""
                 own = fixed_spans(text)
-                taken = sorted((a, b) for _, a, b in own)
-                for m in _TOKEN.finditer(text):
+                for m in _TOKEN.finditer(covered(text, [(a, b) for _, a, b in own])):
                     value = m[0].rstrip(".:")
-                    if sum(map(str.isdigit, value)) >= 5 and not any(a < m.end() and m.start() < b for a, b in taken):
+                    if sum(map(str.isdigit, value)) >= 5 and COVER not in value:
                         own.append((None, m.start(), m.start() + len(value)))
                 rows.append([{"kind": k, "start": a, "end": b, "value": text[a:b], "context": _context(text, a, words)}
                              for k, a, b in own])
@@ -110,7 +114,7 @@ def sure_instances(edges: DataFrame, rounds: int = 3, support: int = 3, least: f
         patterns = patterns.filter((F.col("n") >= support) & (F.col("good") >= least))
         # One minus the chance that every pattern is wrong.
         doubt = F.sum(F.log(1.0 - 0.99 * F.col("good")))
-        known = edges.join(patterns, "context", "right").groupBy("value").agg(
+        known = edges.join(patterns, "context").groupBy("value").agg(
             F.max("seed").alias("seed"), (1.0 - F.exp(doubt)).alias("score"))
         known = known.select("value", F.when(F.col("seed"), 1.0).otherwise(F.col("score")).alias("sure"), "seed") \
             .filter(F.col("sure") >= least)

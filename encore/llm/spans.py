@@ -6,6 +6,8 @@ tells what a model added from what fixed patterns found.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +15,19 @@ from pyspark.sql import types as T
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                                   T.StructField("end", T.IntegerType()), T.StructField("learned", T.BooleanType())]))
 
+#: Covers what is already marked: half of a surrogate pair, which no stored text can hold.
+COVER = "\ud800"
+
+
+def covered(text: str, found: Iterable[tuple[int, int]]) -> str:
+    """``text``, equally long, with the (start, end) stretches of ``found`` covered, in one pass over both."""
+    parts, at = [], 0
+    for start, end in sorted(found):
+        if end > at:
+            parts += text[at:start], COVER * (end - max(at, start))
+            at = end
+    return "".join([*parts, text[at:]]) if parts else text
+
 
 def count_of(spans: Column, kind: str) -> Column:
     """How many spans of ``kind`` the fixed patterns found."""
