@@ -21,12 +21,12 @@ Equal texts are handled once, whatever their number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.suffix_sort import common_prefixes, suffix_array
@@ -265,51 +265,64 @@ def repeated_spans(docs: DataFrame, length: int = 400, most_segments: int = 1500
                   .unionByName(_repeats_by_counting(segments.filter(~few), length)))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, most_segments: int = 1500) -> DataFrame:
-    """``docs`` (doc_id, text and any others) with ``result``, what is left of each text.
-
-    ``result`` holds ``kept`` (the bytes left, joined), ``n_bytes``,
-    ``n_removed`` and ``n_spans``.  A null text counts as empty.  Repeats are
-    judged on the texts as given, so all copies of a string go.
-    """
+def _with_spans(docs: DataFrame, length: int, most_segments: int) -> DataFrame:
+    """Each row of ``docs`` as ``row``, its text (null as empty) and the ``spans`` to remove from that."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     a, b = F.xxhash64(text), F.xxhash64(F.lit(1), text)
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), a.alias("text_a"), b.alias("text_b"))
     spans = repeated_spans(own, length, most_segments).groupBy(*TEXT).agg(
         F.collect_set(F.struct("lo", "hi")).alias("spans"))  # no more than a text has bytes
     keyed = docs.select(F.struct(*docs.columns).alias("row"), a.alias("text_a"), b.alias("text_b"))
-    joined = keyed.join(spans, TEXT, "left")
-    return joined.select("row.*", _cut(F.coalesce(F.col("row.text").cast("string"), F.lit("")), F.col("spans")).alias("result"))
+    return keyed.join(spans, TEXT, "left").select(
+        "row", F.coalesce(F.col("row.text").cast("string"), F.lit("")).alias("text"), "spans")
+
 
+def remove_repeats(docs: DataFrame, length: int = 400, most_segments: int = 1500) -> DataFrame:
+    """``docs`` (doc_id, text and any others) with ``result``, what is left of each text.
+
+    ``result`` holds ``kept`` (the bytes left, joined), ``n_bytes``,
+    ``n_removed`` and ``n_spans``; it replaces a column of that name.  A null
+    text counts as empty.  Repeats are judged on the texts as given, so all
+    copies of a string go.
+    """
 
-def _cut(text: Column, spans: Column) -> Column:
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, own in zip(texts, spans):
-            data, kept, end, removed, count = text.encode(), [], 0, 0, 0
-            for lo, hi in sorted((s["lo"], s["hi"]) for s in own) if own is not None else ():
-                if hi <= end:
-                    continue
-                if lo > end or not count:
-                    kept.append(data[end:lo])
-                    count += 1
-                    removed += hi - lo
-                else:
-                    removed += hi - end
-                end = hi
-            kept.append(data[end:])
-            out.append((b"".join(kept), len(data), removed, count))
-        return pd.DataFrame(out, columns=["kept", "n_bytes", "n_removed", "n_spans"])
+        return pd.DataFrame(map(_left, texts, spans), columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return cut(text, spans)
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c != "result"]
+    return _with_spans(docs, length, most_segments).select(*others, cut("text", "spans").alias("result"))
 
 
-def as_text(data: Column) -> Column:
-    """UTF-8 bytes as a string, without characters that lost some of their bytes."""
+def cut_texts(docs: DataFrame, length: int = 400, most_segments: int = 1500) -> DataFrame:
+    """``docs`` with the same columns, the repeats cut from ``text``.
 
-    @F.pandas_udf("string")
-    def decoded(parts: pd.Series) -> pd.Series:
-        return parts.map(lambda b: b.decode("utf-8", "ignore"), na_action="ignore")
+    Characters that lost some of their bytes go too.  A text without repeats
+    stays as it is, null included; one of nothing else becomes empty.
+    """
 
-    return decoded(data)
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([text if own is None else _left(text, own)[0].decode("utf-8", "ignore")
+                          for text, own in zip(texts, spans)], dtype=object)
+
+    text = F.when(F.col("row.text").isNotNull(), cut("text", "spans"))
+    return _with_spans(docs, length, most_segments).select(
+        *(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
+def _left(text: str, spans: Iterable[dict] | None) -> tuple[bytes, int, int, int]:
+    """The bytes outside all spans, the number of all bytes and of those removed, and of the runs removed."""
+    data, kept, end, removed, count = text.encode(), [], 0, 0, 0
+    for lo, hi in sorted((s["lo"], s["hi"]) for s in spans) if spans is not None else ():
+        if hi <= end:
+            continue
+        if lo > end or not count:
+            kept.append(data[end:lo])
+            count += 1
+            removed += hi - lo
+        else:
+            removed += hi - end
+        end = hi
+    kept.append(data[end:])
+    return b"".join(kept), len(data), removed, count

@@ -74,3 +74,14 @@ def test_null_and_repeated_ids_and_no_rows(docs_of):
     got = sorted((r.doc_id or 0, r.result.n_removed) for r in substring_dedup.remove_repeats(docs).collect())
     assert got == [(0, 900), (0, 900), (1, 0), (1, 700), (2, 0)]
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_texts_are_cut_between_characters(docs_of):
+    passage = "".join(chr(0xE0 + i * i % 30) + str(i) for i in range(160))  # 400 bytes and more, in two-byte letters
+    docs = docs_of([(1, "a" + passage + "é!"), (2, "b" + passage), (3, "clean"), (4, None), (5, passage[:90])])
+    docs = docs.withColumn("result", docs["doc_id"] + 1).withColumn("spans", docs["text"])  # names used inside
+    got = substring_dedup.cut_texts(docs)
+    assert got.columns == docs.columns
+    assert {r.doc_id: (r.text, r.result) for r in got.collect()} == {
+        1: ("aé!", 2), 2: ("b", 3), 3: ("clean", 4), 4: (None, 5), 5: (passage[:90], 6)}
+    assert substring_dedup.remove_repeats(docs).filter("result.n_removed > 0").count() == 2
