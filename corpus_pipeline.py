@@ -35,9 +35,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     passages stays, with an empty text.  ``n_chars`` follows the new text.
     """
     ship_package(spark)
-    found = substring_dedup.remove_repeats(docs)
-    text = F.when(F.col("result.n_removed") > 0, substring_dedup.as_text(F.col("result.kept"))).otherwise(F.col("text"))
-    return _with_text(found.withColumn("text", text), docs)
+    return _with_text(substring_dedup.cut_texts(docs), docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
