@@ -13,15 +13,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore import schemas
+from encore import schemas, streaming
 from encore.plans import (
-    analytics, approx, audience, audits, corrections, database, exports, loads, merges, star, statements, tracks,
-    validation,
+    analytics, approx, audience, audits, corrections, database, exports, loads, merges, repair, star, statements,
+    tracks, validation,
 )
 from encore.session import scratch_path
 from encore.sources import jdbc, json_lines
 from encore.sources.warehouse import Warehouse
-from encore.sources.tables import read_log_feed, read_song_feed, read_stored, read_table, table_path
+from encore.sources.tables import (
+    read_log_feed, read_song_feed, read_stored, read_table, stream_log_feed, table_path,
+)
 
 log = logging.getLogger(__name__)
 
@@ -472,6 +474,13 @@ def load_feed_folders(spark: SparkSession, folder: str, songs: str = "song_data"
     return wh.table("songplays")
 
 
+def repair_log_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rewrite the log's files with each event once, by UTC date and in time order; returns the events read back."""
+    out = output or scratch_path(spark, "repaired-log")
+    repair.write_log_files(read_log_feed(spark, folder), out)
+    return repair.read_log_files(spark, out)
+
+
 def resume_log_load(spark: SparkSession, folder: str, warehouse: str | None = None,
                     files_per_batch: int = 64, stop_after: int | None = None) -> DataFrame:
     """File-by-file insert load of the log onto the stored tables, resumable; returns songplays."""
@@ -503,6 +512,39 @@ def audience_trend(spark: SparkSession, folder: str, warehouse: str | None = Non
     return audience.audience_trend(wh)
 
 
+# --- streams ---------------------------------------------------------------------------
+# Each handles the files that its checkpoint has not seen yet and ends.  ``output`` holds
+# the results and the checkpoint; given again, the stream goes on from there.
+
+def _run_stream(spark: SparkSession, folder: str, start, read, output: str | None) -> DataFrame:
+    out = output or scratch_path(spark, "stream")
+    start(stream_log_feed(spark, folder), f"{out}/tables", f"{out}/checkpoint").awaitTermination()
+    return read(spark, f"{out}/tables")
+
+
+def stream_songplays(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stream the log into fact rows resolved against the song feed; returns all facts."""
+    song_feed = read_song_feed(spark, folder)
+    artists, songs = star.artist_lookup(song_feed), star.song_lookup(song_feed)
+    return _run_stream(spark, folder, lambda log_stream, out, checkpoint: streaming.songplays_stream(
+        log_stream, artists, songs, out, checkpoint), streaming.read_stream_songplays, output)
+
+
+def stream_users_latest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stream the log into a users table that holds each user's latest play."""
+    return _run_stream(spark, folder, streaming.users_latest_stream, streaming.read_users_latest, output)
+
+
+def stream_hourly_plays(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stream the log into plays and listeners of each UTC hour."""
+    return _run_stream(spark, folder, streaming.hourly_plays_stream, streaming.read_hourly_plays, output)
+
+
+def stream_log_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Stream the log into clean rows and a quarantine of plays that break a load rule; returns the quarantine."""
+    return _run_stream(spark, folder, streaming.log_quarantine_stream, streaming.read_quarantine, output)
+
+
 # --- approximate summaries and alias groups ------------------------------------------------
 
 def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from encore.operators.ids import assign_dense_ids
 from encore.operators.merge import upsert
 from encore.plans import merges, star, validation
 from encore.schemas import LOG_FEED_TABLES, SONG_FEED_TABLES, TABLES
-from encore.session import checkpoint_dir
+from encore.session import checkpoint_dir, scratch_path
 from encore.sources.warehouse import Warehouse
 
 LOADED, REFUSED = "loaded", "refused"
@@ -195,6 +195,12 @@ def quarantine_log_rows(log_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean.select(*log_feed.columns), bad.select(F.lit("log").alias("feed"), *SEQ, "rule")
 
 
+def _written(df: DataFrame, purpose: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def etl_bulk_quarantine(spark: SparkSession, wh: Warehouse, song_feed: DataFrame, log_feed: DataFrame,
                         quarantine_path: str) -> DataFrame:
     """Bulk load of the clean records; bad records go to a quarantine table with their fields.
@@ -204,6 +210,8 @@ def etl_bulk_quarantine(spark: SparkSession, wh: Warehouse, song_feed: DataFrame
     wh.reset()
     songs_clean, songs_bad = quarantine_song_rows(song_feed)
     logs_clean, logs_bad = quarantine_log_rows(log_feed)
+    # Several tables are built from the clean rows; these are found once.
+    songs_clean, logs_clean = _written(songs_clean, "clean-songs"), _written(logs_clean, "clean-log")
     song_fields = song_feed.select(*SEQ, F.to_json(F.struct(*song_feed.columns)).alias("record"))
     log_fields = log_feed.select(*SEQ, F.to_json(F.struct(*log_feed.columns)).alias("record"))
     quarantine = songs_bad.unionByName(logs_bad)
@@ -228,6 +236,16 @@ def _batch_users(rows: DataFrame) -> DataFrame:
     return latest.select(*TABLES["users"].columns)
 
 
+def _pending_files(wh: Warehouse, log_feed: DataFrame, files_per_batch: int) -> DataFrame:
+    """file_path and ``_group`` (from 0, in binary path order) of the files without a record."""
+    files = log_feed.select("file_path").distinct()
+    if wh.exists(PROGRESS):
+        files = files.join(wh.table(PROGRESS).select("file_path"), "file_path", "left_anti")
+    numbered = assign_dense_ids(files, [F.col("file_path")], "_number")
+    return _written(numbered.select("file_path", F.expr(f"(_number - 1) div {int(files_per_batch)}").alias("_group")),
+                    "pending-files")
+
+
 def resume_log_load(spark: SparkSession, wh: Warehouse, log_feed: DataFrame, artists: DataFrame,
                     songs: DataFrame, files_per_batch: int = 64, stop_after: int | None = None) -> DataFrame:
     """Insert-mode load of the log one file at a time, in binary file_path order, resumable.
@@ -248,22 +266,18 @@ def resume_log_load(spark: SparkSession, wh: Warehouse, log_feed: DataFrame, art
     """
     wh.create_tables(list(LOG_FEED_TABLES))
     checkpoint_dir(spark)
-    done = set()
-    if wh.exists(PROGRESS):
-        done = {r.file_path for r in wh.table(PROGRESS).select("file_path").collect()}
-    files = sorted((r.file_path for r in log_feed.select("file_path").distinct().collect()),
-                   key=lambda p: p.encode("utf-8"))
-    pending = [f for f in files if f not in done]
-    groups = [pending[i:i + files_per_batch] for i in range(0, len(pending), files_per_batch)]
-    for n, group in enumerate(groups):
-        if stop_after is not None and n >= stop_after:
-            break
-        chosen = spark.createDataFrame([(f,) for f in group], "file_path string")
-        rows = log_feed.join(F.broadcast(chosen), "file_path", "left_semi")
+    files = _pending_files(wh, log_feed, files_per_batch)
+    if stop_after is not None:
+        files = files.filter(F.col("_group") < stop_after)
+    # One pass over the log deals the pending rows into a folder for each group, which then reads only its own.
+    staged = scratch_path(spark, "pending-log")
+    log_feed.join(files, "file_path").write.partitionBy("_group").parquet(staged)
+    last = files.agg(F.max("_group")).first()[0]
+    for group in range(0 if last is None else last + 1):
+        chosen = files.filter(F.col("_group") == group).select("file_path")
+        rows = spark.read.schema(log_feed.schema).parquet(f"{staged}/_group={group}")
         refused = validation.validate_log_feed(rows, "insert").select("file_path").distinct().checkpoint(eager=True)
-        # The group's valid rows feed four outputs; one written copy spares
-        # re-reading and re-validating the files for each of them.
-        good = rows.join(F.broadcast(refused), "file_path", "left_anti").checkpoint(eager=True)
+        good = rows.join(F.broadcast(refused), "file_path", "left_anti")  # at most ``files_per_batch`` paths
         resolved = star.resolve_plays(good, artists.select("artist_id", "name"), songs.select("song_id", "title"))
         start = wh.greatest_fact_id()
         facts = assign_dense_ids(star.fact_columns(resolved, keep_empty=True),

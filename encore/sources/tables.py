@@ -31,6 +31,13 @@ def read_log_feed(spark: SparkSession, folder: str, name: str = "log_feed") -> D
     return spark.read.schema(schemas.LOG_FEED).parquet(table_path(folder, name))
 
 
+def stream_log_feed(spark: SparkSession, folder: str, name: str = "log_feed") -> DataFrame:
+    """The log feed as a stream of the table's files, those that arrive later included."""
+    # As a pattern the path may be one file or a folder of files.
+    return spark.readStream.schema(schemas.LOG_FEED).option("maxBytesPerTrigger", 1 << 36).parquet(
+        f"{folder.rstrip('/')}/{{{name}.parquet}}")
+
+
 def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A stored warehouse table (``songs`` -> ``stored_songs``), cast to its spec."""
     df = read_table(spark, folder, f"stored_{table}")

@@ -109,3 +109,14 @@ def test_streamed_quarantine_equals_the_validator(spark, scratch, zone):
     assert _rows(streaming.read_quarantine(spark, out)) == _rows(validation.validate_log_feed(logs, "bulk"))
     clean = spark.read.parquet(os.path.join(out, "clean", "batch=*"))
     assert clean.count() == logs.count() - 2
+
+
+def test_a_table_streams_on_where_it_stopped(spark, scratch, zone):
+    from encore.jobs import stream_users_latest
+
+    logs, folder, out = _logs(spark), os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    for files in (["log_data/a.json"], ["log_data/b.json", "log_data/c.json"]):
+        some = logs.filter(F.col("file_path").isin(files))
+        some.write.mode("append").parquet(os.path.join(folder, "log_feed.parquet"))
+        got = stream_users_latest(spark, folder, output=out)
+    assert _rows(got) == _rows(star.build_users(logs))
