@@ -114,3 +114,10 @@ def test_token_files_of_odd_and_no_rows(spark, docs_of, scratch):
     assert [(r.doc_id, r.start, r.n_tokens) for r in got] == [(None, 0, 1), (5, 1, 2), (5, 3, 2), (5, 5, 2), (7, 7, 1)]
     token_files.write_token_files(docs.limit(0), f"{scratch}/none", tokenizer_file("word_bpe_49k.json"))
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_token_ids_are_packed_without_a_shuffle(docs_of):
+    packed = packing.pack(packing.token_pieces(docs_of(TEXTS), tokenizer_file("byte_bpe_50k.json"), keep_ids=True))
+    packed.collect()
+    exchanges = [line for line in packed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert exchanges and all("rightHint=(strategy=broadcast)" in line for line in exchanges)
