@@ -10,6 +10,7 @@ from encore.functions import seq_cols
 from encore.operators.dedup import keep_first
 from encore.operators.ids import assign_dense_ids
 from encore.plans import analytics, star
+from encore.session import stored
 
 BLOCK = 1000
 
@@ -23,13 +24,16 @@ def related_tracks(log_feed: DataFrame, top: int = 10, block: int = BLOCK) -> Da
     """
     plays = star.valid_user_plays(log_feed).filter(
         F.col("ts").isNotNull() & F.col("sessionId").isNotNull() & F.col("song").isNotNull())
-    held = plays.select("user_id", "sessionId", "song", "artist").distinct()
+    # Only sessions of several plays can hold two tracks; most have one, and their texts never move.
+    session = ["user_id", "sessionId"]
+    several = plays.groupBy(*session).count().filter("count > 1").select(*session)
+    held = plays.select(*session, "song", "artist").join(several, session, "left_semi").distinct()
     # Ids in the order of the texts, which also settles ties.
     tracks = assign_dense_ids(held.select("song", "artist").distinct(),
                               [F.col("song"), F.col("artist").asc_nulls_last()], "track")
     texts = tracks.select("track", F.col("song").alias("_song"), F.col("artist").alias("_artist"))
-    numbered = held.join(texts, F.col("song").eqNullSafe(F.col("_song")) & F.col("artist").eqNullSafe(F.col("_artist"))) \
-        .select("user_id", "sessionId", "track").checkpoint()
+    numbered = stored(held.join(texts, F.col("song").eqNullSafe(F.col("_song")) & F.col("artist").eqNullSafe(F.col("_artist")))
+                      .select("user_id", "sessionId", "track"), "session-tracks")
     sizes = numbered.groupBy("user_id", "sessionId").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
     dealt = numbered.join(sizes, ["user_id", "sessionId"]).withColumn("own", F.pmod("track", "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

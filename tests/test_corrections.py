@@ -182,3 +182,13 @@ def test_reading_in_ranges_gives_every_row_once(spark):
     for key in ("n", "k"):
         back = db.read("R", key, tasks=6)
         assert back.rdd.getNumPartitions() > 3 and content(back) == content(df)
+
+
+def test_only_tracks_of_sessions_with_several_plays_are_numbered(spark, monkeypatch):
+    logs = feeds.log_feed(  # made-up plays
+        spark, dict(song="A", artist="x", sessionId=1), dict(song="B", artist=None, sessionId=1),
+        dict(song="C", artist="x", sessionId=2), dict(song="A", artist="x", sessionId=3))
+    numbered, number = [], tracks.assign_dense_ids
+    monkeypatch.setattr(tracks, "assign_dense_ids", lambda df, *rest: numbered.extend(r.song for r in df.collect()) or number(df, *rest))
+    assert sorted(map(tuple, tracks.related_tracks(logs).collect())) == [("A", "x", 1, "B", None, 1), ("B", None, 1, "A", "x", 1)]
+    assert sorted(numbered) == ["A", "B"]
