@@ -177,3 +177,11 @@ def test_bulk_facts_match_the_star_builder(spark, scratch):
     a = sorted(map(tuple, wh.table("songplays").collect()), key=str)
     b = sorted(map(tuple, star.build_songplays(logs, songs).collect()), key=str)
     assert a == b
+
+
+def test_log_rows_are_quarantined_without_a_join(spark):
+    logs = log_feed(spark, dict(ts=1), dict(ts=None), dict(ts=None, page="Home"), dict(ts=2, page=None))  # made-up events
+    clean, bad = loads.quarantine_log_rows(logs)
+    assert sorted((r.ts or 0, r.page or "") for r in clean.collect()) == [(0, "Home"), (1, "NextSong"), (2, "")]
+    assert [(r.feed, r.rule) for r in bad.collect()] == [("log", "ts_null")]
+    assert "Join" not in clean._jdf.queryExecution().toString()
