@@ -16,7 +16,8 @@ from encore.sources.tables import read_log_feed, read_song_feed, read_table
 
 from compare import assert_same, duck
 
-STORED = ["stored_artists", "stored_songs", "stored_users", "stored_songplays", "stored_time", "feed_lines"]
+STORED = ["stored_artists", "stored_songs", "stored_users", "stored_songplays", "stored_time", "feed_lines",
+          "clean_song_feed", "clean_log_feed"]
 
 
 @pytest.fixture(scope="module")
