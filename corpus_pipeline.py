@@ -17,6 +17,10 @@ from encore.session import scratch_path, ship_package
 from encore.sources.tables import table_path
 
 
+#: Bytes of a repeated passage.  Fifty words of running text take about 300, and hardly ever less than this.
+PASSAGE = 250
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that a quality rule rejects."""
     return quality_rules.passing(docs)
@@ -29,13 +33,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cuts every passage of 400 bytes or more that also occurs elsewhere.
+    """Cuts every passage of ``PASSAGE`` bytes or more that also occurs elsewhere.
 
     Characters that a cut splits go too.  A document of nothing but such
     passages stays, with an empty text.  ``n_chars`` follows the new text.
     """
     ship_package(spark)
-    return _with_text(substring_dedup.cut_texts(docs), docs)
+    return _with_text(substring_dedup.cut_texts(docs, PASSAGE), docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

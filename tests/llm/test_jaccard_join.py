@@ -102,3 +102,21 @@ def test_a_passage_in_many_documents_is_compared_in_blocks(docs_of, monkeypatch)
             texts.append(" ".join(own[:-1] + passage))
     chance.shuffle(texts)
     assert found(jaccard_join.near_duplicates(docs_of(texts))) == plain_groups(list(enumerate(texts)))
+
+
+def test_links_of_many_near_copies_grow_with_their_number(spark, docs_of):
+    chance = random.Random(4)
+    base = [f"b{i}" for i in range(100)]
+
+    def edited():
+        own = list(base)
+        for at in chance.sample(range(100), 3):
+            own[at] = f"w{chance.randrange(10 ** 6)}"
+        return " ".join(own)
+
+    docs = docs_of([edited() for _ in range(200)])
+    runs = jaccard_join._runs_of(docs, docs.select("doc_id"), 5)
+    signed = jaccard_join._signatures(docs, jaccard_join.frequent_levels(docs, 5), 5, 60)
+    tile = signed.join(runs, "doc_id").selectExpr("1L as run", "doc_id", "doc_id as group", "n", "short", "runs")
+    links = jaccard_join._links_apart(tile, 60).collect()
+    assert 150 < len(links) < 200  # of up to 19,900 pairs
