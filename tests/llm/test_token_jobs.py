@@ -65,6 +65,23 @@ def check_packed(rows, ids, capacity):
     return len(places)
 
 
+def test_new_pieces_reach_the_tokenizer_joined():
+    words, sent = WordEncoder(tokenizer_file("word_bpe_49k.json")), []
+    plain = words.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Counting()
+    # Made up for the test: some pieces hold the mark that parts joined ones.
+    texts = [" ".join(f"w{i}x{k}, it's" for i in range(500)) for k in range(4)] + ["a \x01 b\x01", "\x01", "\u0301,\x01 ,"]
+    found = [np.frombuffer(x, "<u4").tolist() for x in words.encode(texts)]
+    assert found == [e.ids for e in plain.encode_batch_fast(texts, add_special_tokens=False)]
+    assert len(sent) < 200  # of over 2000 pieces
+
+
 def test_packing_is_gapless_and_near_the_least_number(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet")).collect()
     ids = dict(zip((r.doc_id for r in docs), direct("byte_bpe_50k.json", [r.text for r in docs])))
