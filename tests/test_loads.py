@@ -170,6 +170,31 @@ def test_file_batches_equal_one_file_at_a_time(spark, sf001, scratch):
     assert results[0] == results[1]
 
 
+def test_resumed_load_broadcasts_no_stored_table(spark, sf001, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    wh.adopt({t: f"{sf001}/stored_{t}.parquet" for t in loads.TABLES_ORDER})
+    plans, number, publish = [], loads.assign_dense_ids, wh.publish
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+
+    def numbered(df, *args, **kwargs):
+        seen(df)
+        return number(df, *args, **kwargs)
+
+    def published(replace, append, meta):
+        seen(replace["users"])
+        seen(append["time"])
+        publish(replace=replace, append=append, meta=meta)
+
+    monkeypatch.setattr(loads, "assign_dense_ids", numbered)
+    monkeypatch.setattr(wh, "publish", published)
+    loads.resume_log_load(spark, wh, _first_files(spark, sf001, 2), wh.table("artists"), wh.table("songs"))
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert len(plans) == 4 and joins
+    assert all("[file_path#" in line for line in joins)  # the refused files
+
+
 def test_bulk_facts_match_the_star_builder(spark, scratch):
     wh = Warehouse(spark, scratch)
     songs, logs = _songs(spark), _logs(spark)
