@@ -120,3 +120,22 @@ def test_links_of_many_near_copies_grow_with_their_number(spark, docs_of):
     tile = signed.join(runs, "doc_id").selectExpr("1L as run", "doc_id", "doc_id as group", "n", "short", "runs")
     links = jaccard_join._links_apart(tile, 60).collect()
     assert 150 < len(links) < 200  # of up to 19,900 pairs
+
+
+def test_near_copies_are_compared_once_not_in_every_passage_they_share(docs_of, monkeypatch):
+    chance = random.Random(6)
+    texts = []
+    for _ in range(60):
+        own = [f"b{i}" for i in range(300)]
+        for at in chance.sample(range(300), chance.randint(2, 12)):
+            own[at] = f"w{chance.randrange(10 ** 6)}"
+        texts.append(" ".join(own))
+    compared, links_apart = [], jaccard_join._links_apart
+
+    def counted(apart, percent):
+        compared.append(apart.count())
+        return links_apart(apart, percent)
+
+    monkeypatch.setattr(jaccard_join, "_links_apart", counted)
+    assert found(jaccard_join.near_duplicates(docs_of(texts))) == plain_groups(list(enumerate(texts)))
+    assert len(compared) == 1 and 1 < compared[0] <= len(texts)
