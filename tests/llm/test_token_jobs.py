@@ -65,6 +65,30 @@ def check_packed(rows, ids, capacity):
     return len(places)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_keep_their_ids_when_joined(name):
+    parts = ["a", "Bc", "é", "12", "$$", "#", "&", "(", ")", "*", "%", "'", "'s", "'ll", "\x01", " ", "  ", "\n", "\x1c", "\u00a0", "!"]
+    choose = random.Random(7)  # all texts are made up for the test
+    texts = ["".join(choose.choices(parts, k=choose.randint(1, 8))) for _ in range(20_000)]
+    found = WordEncoder(tokenizer_file(name)).encode(texts)
+    assert [x + b"\2\0\0\0" for x in found] == [x.tobytes() for x in direct(name, texts)]
+
+
+def test_new_pieces_are_joined_where_white_space_has_tokens():
+    words, sent = WordEncoder(tokenizer_file("byte_bpe_50k.json")), []
+    plain = words.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    words.tokenizer = Counting()
+    texts = [" ".join(f"word{i}x{j}$$" for j in range(50)) for i in range(20)]
+    assert [x + b"\2\0\0\0" for x in words.encode(texts)] == [x.tobytes() for x in direct("byte_bpe_50k.json", texts)]
+    assert len(sent) < 30  # for a thousand new words
+
+
 def test_new_pieces_reach_the_tokenizer_joined():
     words, sent = WordEncoder(tokenizer_file("word_bpe_49k.json")), []
     plain = words.tokenizer
