@@ -139,3 +139,18 @@ def test_near_copies_are_compared_once_not_in_every_passage_they_share(docs_of,
     monkeypatch.setattr(jaccard_join, "_links_apart", counted)
     assert found(jaccard_join.near_duplicates(docs_of(texts))) == plain_groups(list(enumerate(texts)))
     assert len(compared) == 1 and 1 < compared[0] <= len(texts)
+
+
+def test_more_runs_are_sorted_in_more_tasks(docs_of, rows, monkeypatch):
+    tasks, stored = {}, jaccard_join._stored
+
+    def counted(df, purpose):
+        tasks[purpose] = df.rdd.getNumPartitions()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(jaccard_join, "_stored", counted)
+    monkeypatch.setattr(jaccard_join, "SORTED", 20, raising=False)
+    texts = [" ".join(f"w{i // 2}x{k}" for k in range(100)) + f" end{i}" for i in range(30)]  # each offers 20 runs
+    found = rows(jaccard_join.near_duplicates(docs_of(texts)))
+    assert {i: r["component_id"] for i, r in found.items()} == {i: i - i % 2 for i in range(30)}
+    assert tasks["tiles"] >= 30
