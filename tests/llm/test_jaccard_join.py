@@ -154,3 +154,13 @@ def test_more_runs_are_sorted_in_more_tasks(docs_of, rows, monkeypatch):
     found = rows(jaccard_join.near_duplicates(docs_of(texts)))
     assert {i: r["component_id"] for i, r in found.items()} == {i: i - i % 2 for i in range(30)}
     assert tasks["tiles"] >= 30
+
+
+def test_more_bytes_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_BYTES", 80)
+    own = [(k, i, i, 10, bytes(range(8)), b"".join((100 * k + r).to_bytes(8, "little") for r in range(10)))
+           for k in range(30) for i in (2 * k, 2 * k + 1)]
+    tiles = spark.createDataFrame(own, "run long, doc_id long, group long, n long, short binary, runs binary")
+    links = jaccard_join._links_apart(tiles, 80)
+    assert links.rdd.getNumPartitions() >= 60
+    assert sorted(map(tuple, links.distinct().collect())) == [(2 * k + 1, 2 * k) for k in range(30)]
